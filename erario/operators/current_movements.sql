@@ -1,0 +1,63 @@
+cur AS (
+    -- Current movements: latest version per movement key, null tokens as null;
+    -- versions compare by FECHA_MODI, FECHA_MOD, MONTO_NACI, ESTADO (null lowest),
+    -- then by the remaining columns in table order.
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY ANO_EJE, SEC_EJEC, EXPEDIENTE, CICLO, FASE, SECUENCIA, CORRELATIV
+            ORDER BY FECHA_MODI DESC NULLS LAST, FECHA_MOD DESC NULLS LAST, MONTO_NACI DESC NULLS LAST, ESTADO DESC NULLS LAST, COD_DOC DESC NULLS LAST, NUM_DOC DESC NULLS LAST, FECHA_DOC DESC NULLS LAST, MONEDA DESC NULLS LAST, TIPO_CAMBI DESC NULLS LAST, MONTO DESC NULLS LAST, MONTO_SALD DESC NULLS LAST, MONTO_EXTR DESC NULLS LAST, FECHA_ING DESC NULLS LAST, USUARIO_IN DESC NULLS LAST, USUARIO_MO DESC NULLS LAST, NUM_RECORD DESC NULLS LAST, SERIE_DOC DESC NULLS LAST, GRUPO DESC NULLS LAST, EDICION DESC NULLS LAST, ANO_CTA_CT DESC NULLS LAST, BANCO DESC NULLS LAST, CTA_CTE DESC NULLS LAST, FECHA_AUTO DESC NULLS LAST, COD_MENSA DESC NULLS LAST, ESTADO_CTB DESC NULLS LAST, ESTADO_CT2 DESC NULLS LAST, ESTADO_ANT DESC NULLS LAST, ARCHIVO DESC NULLS LAST, REG_MULTIP DESC NULLS LAST, CTA_BCO_EJ DESC NULLS LAST, FLG_INTERF DESC NULLS LAST, IND_CONTAB DESC NULLS LAST, TIPO_CAMB2 DESC NULLS LAST, COD_DOC_B DESC NULLS LAST, FECHA_DOC_ DESC NULLS LAST, NUM_DOC_B DESC NULLS LAST, FECHA_BD_O DESC NULLS LAST, MES_AFECTA DESC NULLS LAST, SECUENCIA_ DESC NULLS LAST, FECHA_CREA DESC NULLS LAST, USUARIO_CR DESC NULLS LAST, USUARIO_M2 DESC NULLS LAST, FECHA_AUT2 DESC NULLS LAST, VERIFICA_1 DESC NULLS LAST) AS rn
+        FROM (SELECT
+            CASE WHEN ANO_EJE IN ('', 'None', '\N') THEN NULL ELSE ANO_EJE END AS ANO_EJE,
+            CASE WHEN SEC_EJEC IN ('', 'None', '\N') THEN NULL ELSE SEC_EJEC END AS SEC_EJEC,
+            CASE WHEN EXPEDIENTE IN ('', 'None', '\N') THEN NULL ELSE EXPEDIENTE END AS EXPEDIENTE,
+            CASE WHEN CICLO IN ('', 'None', '\N') THEN NULL ELSE CICLO END AS CICLO,
+            CASE WHEN FASE IN ('', 'None', '\N') THEN NULL ELSE FASE END AS FASE,
+            CASE WHEN SECUENCIA IN ('', 'None', '\N') THEN NULL ELSE SECUENCIA END AS SECUENCIA,
+            CASE WHEN CORRELATIV IN ('', 'None', '\N') THEN NULL ELSE CORRELATIV END AS CORRELATIV,
+            CASE WHEN COD_DOC IN ('', 'None', '\N') THEN NULL ELSE COD_DOC END AS COD_DOC,
+            CASE WHEN NUM_DOC IN ('', 'None', '\N') THEN NULL ELSE NUM_DOC END AS NUM_DOC,
+            FECHA_DOC,
+            CASE WHEN MONEDA IN ('', 'None', '\N') THEN NULL ELSE MONEDA END AS MONEDA,
+            TIPO_CAMBI,
+            MONTO,
+            MONTO_SALD,
+            MONTO_NACI,
+            MONTO_EXTR,
+            FECHA_ING,
+            CASE WHEN USUARIO_IN IN ('', 'None', '\N') THEN NULL ELSE USUARIO_IN END AS USUARIO_IN,
+            FECHA_MOD,
+            CASE WHEN USUARIO_MO IN ('', 'None', '\N') THEN NULL ELSE USUARIO_MO END AS USUARIO_MO,
+            CASE WHEN NUM_RECORD IN ('', 'None', '\N') THEN NULL ELSE NUM_RECORD END AS NUM_RECORD,
+            CASE WHEN SERIE_DOC IN ('', 'None', '\N') THEN NULL ELSE SERIE_DOC END AS SERIE_DOC,
+            CASE WHEN GRUPO IN ('', 'None', '\N') THEN NULL ELSE GRUPO END AS GRUPO,
+            CASE WHEN EDICION IN ('', 'None', '\N') THEN NULL ELSE EDICION END AS EDICION,
+            CASE WHEN ANO_CTA_CT IN ('', 'None', '\N') THEN NULL ELSE ANO_CTA_CT END AS ANO_CTA_CT,
+            CASE WHEN BANCO IN ('', 'None', '\N') THEN NULL ELSE BANCO END AS BANCO,
+            CASE WHEN CTA_CTE IN ('', 'None', '\N') THEN NULL ELSE CTA_CTE END AS CTA_CTE,
+            FECHA_AUTO,
+            CASE WHEN COD_MENSA IN ('', 'None', '\N') THEN NULL ELSE COD_MENSA END AS COD_MENSA,
+            CASE WHEN ESTADO_CTB IN ('', 'None', '\N') THEN NULL ELSE ESTADO_CTB END AS ESTADO_CTB,
+            CASE WHEN ESTADO_CT2 IN ('', 'None', '\N') THEN NULL ELSE ESTADO_CT2 END AS ESTADO_CT2,
+            CASE WHEN ESTADO IN ('', 'None', '\N') THEN NULL ELSE ESTADO END AS ESTADO,
+            CASE WHEN ESTADO_ANT IN ('', 'None', '\N') THEN NULL ELSE ESTADO_ANT END AS ESTADO_ANT,
+            CASE WHEN ARCHIVO IN ('', 'None', '\N') THEN NULL ELSE ARCHIVO END AS ARCHIVO,
+            CASE WHEN REG_MULTIP IN ('', 'None', '\N') THEN NULL ELSE REG_MULTIP END AS REG_MULTIP,
+            CASE WHEN CTA_BCO_EJ IN ('', 'None', '\N') THEN NULL ELSE CTA_BCO_EJ END AS CTA_BCO_EJ,
+            CASE WHEN FLG_INTERF IN ('', 'None', '\N') THEN NULL ELSE FLG_INTERF END AS FLG_INTERF,
+            CASE WHEN IND_CONTAB IN ('', 'None', '\N') THEN NULL ELSE IND_CONTAB END AS IND_CONTAB,
+            TIPO_CAMB2,
+            CASE WHEN COD_DOC_B IN ('', 'None', '\N') THEN NULL ELSE COD_DOC_B END AS COD_DOC_B,
+            FECHA_DOC_,
+            CASE WHEN NUM_DOC_B IN ('', 'None', '\N') THEN NULL ELSE NUM_DOC_B END AS NUM_DOC_B,
+            FECHA_BD_O,
+            CASE WHEN MES_AFECTA IN ('', 'None', '\N') THEN NULL ELSE MES_AFECTA END AS MES_AFECTA,
+            CASE WHEN SECUENCIA_ IN ('', 'None', '\N') THEN NULL ELSE SECUENCIA_ END AS SECUENCIA_,
+            FECHA_CREA,
+            FECHA_MODI,
+            CASE WHEN USUARIO_CR IN ('', 'None', '\N') THEN NULL ELSE USUARIO_CR END AS USUARIO_CR,
+            CASE WHEN USUARIO_M2 IN ('', 'None', '\N') THEN NULL ELSE USUARIO_M2 END AS USUARIO_M2,
+            FECHA_AUT2,
+            CASE WHEN VERIFICA_1 IN ('', 'None', '\N') THEN NULL ELSE VERIFICA_1 END AS VERIFICA_1
+        FROM expediente_secuencia) normalized
+    ) ranked WHERE rn = 1
+)

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.plans import marts
+from erario.operators.versions import current_movements
+from erario.plans import integrity, marts, reports
 from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, stage
 from erario.plans.specs import SPEC_BY_KEY
 from erario.session import work_folder
-from erario.sources.extracts import read_extract
+from erario.sources.extracts import EXTRACTS, read_extract
 from erario.sources.store import TableStore
 
 
@@ -174,3 +175,143 @@ def dm_expediente(spark: SparkSession, extracts_dir: str, window: YearWindow = A
         staged(spark, extracts_dir, "expediente_meta", window),
         catalog(spark, extracts_dir, "clasificador"))
     return _publish(spark, "dm_expediente", df, store_root)
+
+
+# -- reports over the raw extracts ------------------------------------------
+def _raw(spark: SparkSession, extracts_dir: str, *names: str) -> list[DataFrame]:
+    return [read_extract(spark, extracts_dir, n) for n in names]
+
+
+def latest_movement_version(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Current version of every spending movement."""
+    return current_movements(read_extract(spark, extracts_dir, "expediente_secuencia"))
+
+
+def certificate_balance(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Certified, accrued and remaining balance per certificate."""
+    return reports.certificate_balance(*_raw(spark, extracts_dir, "certificado_secuencia",
+                                             "expediente_secuencia", "expediente_fase"))
+
+
+def execution_by_generica(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Certified versus accrued amounts and execution rate per year and generica."""
+    return reports.execution_by_generica(*_raw(spark, extracts_dir, "certificado_meta",
+                                               "expediente_meta", "clasificador"))
+
+
+def monthly_accrual_by_area(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Accrued spending per year, authorisation month and requesting area."""
+    return reports.monthly_accrual_by_area(*_raw(spark, extracts_dir, "expediente_secuencia",
+                                                 "expediente"))
+
+
+def cumulative_accrual_by_unit(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Monthly accrued spending per unit with its running yearly total."""
+    return reports.cumulative_accrual_by_unit(read_extract(spark, extracts_dir,
+                                                           "expediente_secuencia"))
+
+
+def top_suppliers_by_accrual(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Ten suppliers with the most accrued spending per year."""
+    return reports.top_suppliers_by_accrual(*_raw(spark, extracts_dir, "expediente_secuencia",
+                                                  "expediente_fase"))
+
+
+def supplier_concentration(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Supplier concentration of accrued spending per unit and year."""
+    return reports.supplier_concentration(*_raw(spark, extracts_dir, "expediente_secuencia",
+                                                "expediente_fase"))
+
+
+def classifier_rollup(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Accrued line amounts rolled up the classifier hierarchy."""
+    return reports.classifier_rollup(*_raw(spark, extracts_dir, "expediente_meta",
+                                           "clasificador"))
+
+
+def phase_funnel(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Spending funnel per year and phase."""
+    return reports.phase_funnel(read_extract(spark, extracts_dir, "expediente_fase"))
+
+
+def fase_amount_reconciliation(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Spending phases whose amount differs from their movements."""
+    return reports.fase_amount_reconciliation(*_raw(spark, extracts_dir, "expediente_fase",
+                                                    "expediente_secuencia"))
+
+
+def certificate_line_reconciliation(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Certificate phases whose movements differ from their lines."""
+    return reports.certificate_line_reconciliation(*_raw(spark, extracts_dir,
+                                                         "certificado_secuencia",
+                                                         "certificado_meta"))
+
+
+def certified_by_funding_source(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Certified amount per year and funding source."""
+    return reports.certified_by_funding_source(*_raw(spark, extracts_dir, "certificado_fase",
+                                                     "certificado_secuencia", "fuente"))
+
+
+def payment_lag_by_unit(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Accrual-to-payment lag per unit and year."""
+    return reports.payment_lag_by_unit(read_extract(spark, extracts_dir, "expediente_fase"))
+
+
+def user_activity_by_month(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Movements created and modified per operator and month."""
+    return reports.user_activity_by_month(read_extract(spark, extracts_dir,
+                                                       "expediente_secuencia"))
+
+
+def late_modifications_report(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Current movements modified outside their fiscal year."""
+    return reports.late_modifications_report(read_extract(spark, extracts_dir,
+                                                          "expediente_secuencia"))
+
+
+# -- data-quality checks ------------------------------------------------------
+def _extracts(spark: SparkSession, extracts_dir: str) -> dict[str, DataFrame]:
+    return {name: read_extract(spark, extracts_dir, name) for name in EXTRACTS}
+
+
+def staging_key_duplicates(spark: SparkSession, extracts_dir: str,
+                           store_root: str | None = None) -> DataFrame:
+    """Repeated natural keys of the eight extracts, written next to the staging tables."""
+    report = integrity.staging_key_duplicates(_extracts(spark, extracts_dir))
+    return _publish(spark, "staging_key_duplicates", report, store_root)
+
+
+def orphan_references(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Child rows without a parent, per relation between the extracts."""
+    return integrity.orphan_references(spark, _extracts(spark, extracts_dir))
+
+
+def unknown_classifier_codes(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Classifier codes on lines that the catalog does not know."""
+    return integrity.unknown_classifier_codes(*_raw(spark, extracts_dir, "certificado_meta",
+                                                    "expediente_meta", "clasificador"))
+
+
+def currency_consistency_check(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Movements whose national amount disagrees with the exchange rate."""
+    return integrity.currency_consistency_check(read_extract(spark, extracts_dir,
+                                                             "expediente_secuencia"))
+
+
+def schema_drift_report(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Fields of each extract compared with what its ingest spec reads."""
+    schemas = {name: read_extract(spark, extracts_dir, name).schema for name in EXTRACTS}
+    return integrity.schema_drift_report(spark, schemas)
+
+
+def quarantine_bad_rows(spark: SparkSession, extracts_dir: str,
+                        store_root: str | None = None) -> DataFrame:
+    """Stage valid spending movements and return the quarantined rows with a reason."""
+    store = open_store(spark, store_root, "quarantine")
+    valid, quarantine = integrity.split_valid(read_extract(spark, extracts_dir,
+                                                           "expediente_secuencia"))
+    spec = SPEC_BY_KEY["expediente_secuencia"]
+    store.replace(spec.target, stage(valid, spec, ALL_YEARS), partition_by=["ano_eje"])
+    store.replace("expediente_secuencia_quarantine", quarantine)
+    return store.read("expediente_secuencia_quarantine")

@@ -40,7 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir`` appends a random sub-folder, so the
     configured value is preferred; the context's folder is the fallback.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
