@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from erario.operators.versions import current_movements
-from erario.plans import integrity, marts, reports
-from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, stage
+from erario.functions.nulls import normalize_nulls
+from erario.operators.versions import current_movements, merge_latest
+from erario.plans import integrity, marts, pipeline, reports
+from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, reports_frame, stage
 from erario.plans.specs import SPEC_BY_KEY
 from erario.session import work_folder
+from erario.sources import loads
 from erario.sources.extracts import EXTRACTS, read_extract
 from erario.sources.store import TableStore
 
@@ -315,3 +317,60 @@ def quarantine_bad_rows(spark: SparkSession, extracts_dir: str,
     store.replace(spec.target, stage(valid, spec, ALL_YEARS), partition_by=["ano_eje"])
     store.replace("expediente_secuencia_quarantine", quarantine)
     return store.read("expediente_secuencia_quarantine")
+
+
+# -- end-to-end runs ----------------------------------------------------------
+def ingest_all_extracts(spark: SparkSession, extracts_dir: str, window: YearWindow | None = None,
+                        store_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Load the eight extracts in order under one window; one report row per extract."""
+    store = open_store(spark, store_root, "staging")
+    reports = pipeline.run_ingest(spark, extracts_dir, store, window or ALL_YEARS, run_id)
+    return reports_frame(spark, reports)
+
+
+def build_marts(spark: SparkSession, extracts_dir: str, window: YearWindow | None = None,
+                store_root: str | None = None, root_name: str = marts.DEFAULT_ROOT_NAME,
+                run_id: str | None = None) -> DataFrame:
+    """Stage the extracts, then replace every mart from that staging; rows per mart."""
+    store = open_store(spark, store_root, "warehouse")
+    pipeline.run_ingest(spark, extracts_dir, store, window or ALL_YEARS, run_id)
+    reports = pipeline.build_marts(spark, store, extracts_dir, store, root_name, run_id)
+    return pipeline.mart_reports_frame(spark, reports)
+
+
+def nightly_run(spark: SparkSession, extracts_dir: str, window: YearWindow | None = None,
+                store_root: str | None = None, root_name: str = marts.DEFAULT_ROOT_NAME,
+                run_id: str | None = None) -> DataFrame:
+    """Raw extracts to marts in one session; one report row per table written."""
+    store = open_store(spark, store_root, "warehouse")
+    rows = pipeline.nightly(spark, extracts_dir, store, window or ALL_YEARS, root_name, run_id)
+    return spark.createDataFrame(rows, pipeline.NIGHTLY_SCHEMA)
+
+
+def year_partitioned_write(spark: SparkSession, extracts_dir: str,
+                           store_root: str | None = None) -> DataFrame:
+    """Stage spending movements as one folder per fiscal year; rows and amount per year."""
+    store = open_store(spark, store_root, "staging")
+    spec = SPEC_BY_KEY["expediente_secuencia"]
+    store.replace(spec.target, staged(spark, extracts_dir, spec.key), partition_by=["ano_eje"])
+    return loads.year_summary(store.read(spec.target))
+
+
+# -- incremental loads --------------------------------------------------------
+def reload_years(spark: SparkSession, extracts_dir: str, store: TableStore, key: str,
+                 window: YearWindow):
+    """Reload only the window's years of one staging table; other years stay as they were."""
+    spec = SPEC_BY_KEY[key]
+    return store.replace_years(spec.target, staged(spark, extracts_dir, key, window),
+                               window.years)
+
+
+def merge_movement_batch(store: TableStore, name: str, batch: DataFrame):
+    """Merge a batch of raw movement rows into a keyed table of current movements.
+
+    Newer versions replace, new keys insert, stale rows change nothing; the
+    result is published at once, so replaying a batch or restarting mid-merge
+    leaves the same table.
+    """
+    merged = merge_latest(store.read(name), normalize_nulls(batch))
+    return store.replace(name, merged)
