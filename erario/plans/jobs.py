@@ -14,10 +14,13 @@ through today's year, is ``year_window()``; pass it, or any ``YearWindow``, as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from erario.functions.joins import broadcast_if_small
 from erario.functions.nulls import normalize_nulls
+from erario.operators import filters
 from erario.operators.versions import current_movements, merge_latest
-from erario.plans import integrity, marts, pipeline, reports
+from erario.plans import hierarchies, integrity, marts, pipeline, reports
 from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, reports_frame, stage
 from erario.plans.specs import SPEC_BY_KEY
 from erario.session import work_folder
@@ -374,3 +377,72 @@ def merge_movement_batch(store: TableStore, name: str, batch: DataFrame):
     """
     merged = merge_latest(store.read(name), normalize_nulls(batch))
     return store.replace(name, merged)
+
+
+# -- hierarchies --------------------------------------------------------------
+def area_hierarchy_paths(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Root, depth and path of every area of the organisation."""
+    return hierarchies.area_hierarchy_paths(spark, read_extract(spark, extracts_dir, "area"))
+
+
+def certificate_phase_lineage(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Originating phase of every certificate phase."""
+    return hierarchies.certificate_phase_lineage(
+        spark, read_extract(spark, extracts_dir, "certificado_fase"))
+
+
+def expediente_phase_chain(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Phase chain of every spending phase."""
+    return hierarchies.expediente_phase_chain(
+        spark, read_extract(spark, extracts_dir, "expediente_fase"))
+
+
+def accrual_rollup_by_area_tree(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Accrued spending per area including its descendant areas."""
+    return hierarchies.accrual_rollup_by_area_tree(
+        spark, *_raw(spark, extracts_dir, "area", "expediente", "expediente_secuencia"))
+
+
+# -- filters of the loaders ---------------------------------------------------
+# The allow-list spec of certificate headers used as the example filter.
+HEADER_ALLOW_LIST = {"TIPO_CERTI": ["2", 2], "ESTADO_REG": ["A"], "ANO_EJE": ["2023", "2024"]}
+# Fields a certificate phase must hold (the not-null form of a spec).
+PHASE_REQUIRED = {"FUENTE_FIN": None, "SEC_AREA": None}
+
+
+def filter_allow_lists(spark: SparkSession, extracts_dir: str,
+                       spec: dict | None = None) -> DataFrame:
+    """Certificate headers kept by an allow-list spec on raw values."""
+    return filters.allow_list_filter(read_extract(spark, extracts_dir, "certificado"),
+                                     HEADER_ALLOW_LIST if spec is None else spec)
+
+
+def filter_required(spark: SparkSession, extracts_dir: str, spec: dict | None = None) -> DataFrame:
+    """Certificate phases whose listed fields are present in the raw data."""
+    return filters.allow_list_filter(read_extract(spark, extracts_dir, "certificado_fase"),
+                                     PHASE_REQUIRED if spec is None else spec)
+
+
+def urgent_large_phase(row: dict) -> bool:
+    """Example row predicate: a phase above 1000.00 whose description says URGENTE."""
+    return row["MONTO_NACI"] > 1000 and "URGENTE" in row["GLOSA"]
+
+
+def filter_custom(spark: SparkSession, extracts_dir: str, predicate=None) -> DataFrame:
+    """Certificate phases kept by any row predicate (a Column or a Python function)."""
+    return filters.custom_filter(read_extract(spark, extracts_dir, "certificado_fase"),
+                                 urgent_large_phase if predicate is None else predicate)
+
+
+def filter_remap_result(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Active sources with the abbreviation column filled from the source code."""
+    return filters.filter_and_remap(read_extract(spark, extracts_dir, "fuente"),
+                                    F.col("esta_fuente") == "1", {"abrev_fuente": "siaf_codigo"})
+
+
+def join_trimmed_key(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Certificate phases matched to active sources on the space-trimmed source code."""
+    phases, fuente = _raw(spark, extracts_dir, "certificado_fase", "fuente")
+    sources = broadcast_if_small(marts.active_sources(fuente).select("siaf_codigo", "desc_fuente"))
+    return (phases.join(sources, F.trim(F.col("FUENTE_FIN")) == F.col("siaf_codigo"))
+            .select("CERTIFICAD", "SECUENCIA", "FUENTE_FIN", "siaf_codigo", "desc_fuente"))
