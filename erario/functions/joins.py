@@ -37,3 +37,18 @@ def key_id(*cols: str | Column) -> Column:
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(""))
              for c in cols]
     return F.concat_ws("|", *parts)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null equals null, keeping ``left``'s key columns.
+
+    Spark plans ``<=>`` keys as an ordinary hash or sort-merge equi-join.
+    """
+    l_alias, r_alias = left.alias("_l"), right.alias("_r")
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
+    extra = [c for c in right.columns if c not in keys]
+    return l_alias.join(r_alias, cond, how).select(
+        *[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in extra])

@@ -20,7 +20,7 @@ from erario.functions.joins import broadcast_if_small
 from erario.functions.nulls import normalize_nulls
 from erario.operators import filters
 from erario.operators.versions import current_movements, merge_latest
-from erario.plans import hierarchies, integrity, marts, pipeline, reports
+from erario.plans import audits, hierarchies, integrity, marts, pipeline, reports
 from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, reports_frame, stage
 from erario.plans.specs import SPEC_BY_KEY
 from erario.session import work_folder
@@ -446,3 +446,33 @@ def join_trimmed_key(spark: SparkSession, extracts_dir: str) -> DataFrame:
     sources = broadcast_if_small(marts.active_sources(fuente).select("siaf_codigo", "desc_fuente"))
     return (phases.join(sources, F.trim(F.col("FUENTE_FIN")) == F.col("siaf_codigo"))
             .select("CERTIFICAD", "SECUENCIA", "FUENTE_FIN", "siaf_codigo", "desc_fuente"))
+
+
+# -- audits -------------------------------------------------------------------
+def amount_outliers(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Movements with extreme amounts for their unit, year and document type."""
+    return audits.amount_outliers(read_extract(spark, extracts_dir, "expediente_secuencia"))
+
+
+def duplicate_payment_candidates(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Same-supplier, same-amount payments within a week in different files."""
+    return audits.duplicate_payment_candidates(*_raw(spark, extracts_dir, "expediente_secuencia",
+                                                     "expediente_fase"))
+
+
+def audit_sample_movements(spark: SparkSession, extracts_dir: str, p: float = 0.01,
+                           seed: int = 7) -> DataFrame:
+    """Reproducible stratified random sample of current movements."""
+    return audits.audit_sample_movements(read_extract(spark, extracts_dir, "expediente_secuencia"),
+                                         p, seed)
+
+
+def approx_distinct_suppliers(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Estimated distinct suppliers per year and unit."""
+    return reports.approx_distinct_suppliers(read_extract(spark, extracts_dir, "expediente_fase"))
+
+
+def approx_amount_quantiles(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Approximate median and high percentiles of certificate line amounts per generica."""
+    return reports.approx_amount_quantiles(*_raw(spark, extracts_dir, "certificado_meta",
+                                                 "clasificador"))

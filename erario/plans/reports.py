@@ -299,3 +299,36 @@ def late_modifications_report(movements: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("movements"),
                  F.sum("MONTO_NACI").cast(MONEY).alias("monto"),
                  F.sum(F.when(is_accrued, 1).otherwise(0)).cast("long").alias("accrued")))
+
+
+# Target relative error of the distinct-supplier sketch (HyperLogLog++).
+DISTINCT_RSD = 0.005
+QUANTILES = (0.5, 0.9, 0.99)
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_distinct_suppliers(expediente_fase: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct suppliers per fiscal year and unit (mergeable sketch per group)."""
+    ruc = null_if_token("RUC")
+    return (expediente_fase.where(ruc.isNotNull())
+            .groupBy(F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"))
+            .agg(F.approx_count_distinct("RUC", rsd).cast("double").alias("suppliers")))
+
+
+def approx_amount_quantiles(certificado_meta: DataFrame, clasificador: DataFrame,
+                            quantiles=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate percentiles of certificate line amounts per generica.
+
+    Lines are summarised per classifier code first (one quantile sketch per
+    code, merged map-side); the sketches are then merged per generica, so no
+    generica's lines are ever gathered in one place.
+    """
+    lines = certificado_meta.where(F.col("MONTO_NACI").isNotNull()).select("ID_CLASIFI", "MONTO_NACI")
+    with_generica = _with_generica(lines, clasificador)
+    sketch = (with_generica.groupBy("generica")
+              .agg(F.percentile_approx("MONTO_NACI", list(quantiles), accuracy).alias("_v")))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    return (sketch.select("generica", F.explode(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value")))
+                          .alias("_z"))
+            .select("generica", F.col("_z.q").alias("q"),
+                    F.col("_z.value").cast(T.DecimalType(19, 2)).alias("value")))
