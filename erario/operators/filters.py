@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.functions.nulls import normalize_nulls
+from erario.session import ship_package
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
@@ -85,6 +86,7 @@ def custom_filter(df: DataFrame, predicate: Column | Callable[[dict], bool]) ->
     """
     if isinstance(predicate, Column):
         return df.where(F.coalesce(predicate, F.lit(False)))
+    ship_package()
     names = df.columns
 
     @F.pandas_udf(T.BooleanType())

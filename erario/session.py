@@ -60,3 +60,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package() -> None:
+    """Send this package's code to Python workers inside the pickled functions.
+
+    Python UDFs and the dBASE source run on executors; pickling the package by
+    value means the workers need no installed copy of it.
+    """
+    import erario
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(erario)
