@@ -20,7 +20,7 @@ from erario.functions.joins import broadcast_if_small
 from erario.functions.nulls import normalize_nulls
 from erario.operators import filters
 from erario.operators.versions import current_movements, merge_latest
-from erario.plans import audits, hierarchies, integrity, marts, pipeline, reports
+from erario.plans import audits, hierarchies, integrity, learning, marts, pipeline, reports
 from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, reports_frame, stage
 from erario.plans.specs import SPEC_BY_KEY
 from erario.session import work_folder
@@ -476,3 +476,28 @@ def approx_amount_quantiles(spark: SparkSession, extracts_dir: str) -> DataFrame
     """Approximate median and high percentiles of certificate line amounts per generica."""
     return reports.approx_amount_quantiles(*_raw(spark, extracts_dir, "certificado_meta",
                                                  "clasificador"))
+
+
+def glosa_near_duplicates(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Near-copy descriptions of certificate phases of different certificates."""
+    return audits.glosa_near_duplicates(read_extract(spark, extracts_dir, "certificado_fase"))
+
+
+# -- models -------------------------------------------------------------------
+def predict_generica_from_glosa(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Predicted generica of held-out certificate phases from their descriptions."""
+    return learning.predict_generica_from_glosa(*_raw(spark, extracts_dir, "certificado_fase",
+                                                      "certificado_meta", "clasificador"))
+
+
+def accrual_forecast_by_unit(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Forecast of each unit's remaining monthly accrued spending in its latest year."""
+    return learning.accrual_forecast_by_unit(read_extract(spark, extracts_dir,
+                                                         "expediente_secuencia"))
+
+
+def supplier_segmentation(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Supplier segments by volume, frequency, units served and expense mix."""
+    return learning.supplier_segmentation(*_raw(spark, extracts_dir, "expediente_secuencia",
+                                                "expediente_fase", "expediente_meta",
+                                                "clasificador"))
