@@ -1,10 +1,11 @@
 """Order statistics and sampling that scale to groups of any size.
 
 ``lower_quantile`` finds an exact order statistic per group without sorting a
-whole group in one task: an approximate quantile sketch (merged map-side)
+large group in one task: an approximate quantile sketch (merged map-side)
 brackets the wanted rank, exact counts place the bracket, and only the rows
-inside the bracket are ranked. Groups too small to matter, or whose bracket
-misses, are ranked whole.
+inside the bracket are ranked. When no group is larger than ``exact_rows`` (one
+small aggregate tells), every group is simply ranked whole; groups whose
+bracket misses are ranked whole too.
 """
 
 from __future__ import annotations
@@ -27,6 +28,15 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5,
     For q = 0.5 this is the lower median.
     """
     rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    if largest <= exact_rows:
+        # Every group is small enough to rank whole in one task.
+        order = Window.partitionBy(*keys).orderBy("_v")
+        ranked = (rows.withColumn("_k", F.row_number().over(order))
+                  .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
+        return (ranked.where(F.col("_k") == F.ceil(F.lit(q) * F.col("n")))
+                .select(*keys, F.col("n").cast("long").alias("n"), F.col("_v").alias(value)))
     eps = 4.0 / accuracy
     stats = (rows.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("n"),
