@@ -31,9 +31,18 @@ def latest_versions(df: DataFrame, key=MOVEMENT_KEY, order=VERSION_ORDER) -> Dat
     return df.groupBy(*key).agg(best).select(*key, "_best.*").select(*df.columns)
 
 
-def current_movements(raw_movements: DataFrame) -> DataFrame:
-    """Latest version of every spending movement, null tokens read as null."""
-    return latest_versions(normalize_nulls(raw_movements))
+def current_movements(raw_movements: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every spending movement, null tokens read as null.
+
+    With ``columns``, only the key, the ordering columns and those columns are
+    read (Parquet prunes the rest) and ties on the ordering columns are broken
+    by ``columns`` in table order; the result holds exactly those columns.
+    """
+    if columns is None:
+        return latest_versions(normalize_nulls(raw_movements))
+    wanted = set(MOVEMENT_KEY) | set(VERSION_ORDER) | set(columns)
+    kept = [c for c in raw_movements.columns if c in wanted]
+    return latest_versions(normalize_nulls(raw_movements.select(*kept)))
 
 
 def merge_latest(target: DataFrame, batch: DataFrame, key=MOVEMENT_KEY,

@@ -1,5 +1,5 @@
 -- Accrued spending per area, alone and with every area below it in the tree.
-WITH RECURSIVE @current_movements@,
+WITH RECURSIVE @current_movements:MONTO_NACI@,
 areas AS (
     SELECT DISTINCT ANO_EJE, EXPEDIENTE,
            CASE WHEN SEC_AREA IN ('', 'None', '\N') THEN NULL ELSE SEC_AREA END AS SEC_AREA

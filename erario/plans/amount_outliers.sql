@@ -1,5 +1,5 @@
 -- Current movements whose amount is extreme for their unit, year and document type.
-WITH @current_movements@,
+WITH @current_movements:COD_DOC@,
 v AS (SELECT * FROM cur WHERE MONTO_NACI IS NOT NULL),
 g AS (
     SELECT ANO_EJE, SEC_EJEC, COD_DOC, COUNT(*) AS n FROM v GROUP BY ALL HAVING COUNT(*) >= 20

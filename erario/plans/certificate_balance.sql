@@ -1,5 +1,5 @@
 -- Certified amount, accrued spending against it, and the remaining balance.
-WITH @current_movements@,
+WITH @current_movements:MONTO_NACI@,
 certified AS (
     SELECT ANO_EJE, SEC_EJEC, CERTIFICAD, SUM(MONTO_NACI) AS certified
     FROM certificado_secuencia WHERE COD_DOC IN ('086', '000') GROUP BY ALL

@@ -1,5 +1,5 @@
 -- Monthly accrued spending per unit with its running total within the year.
-WITH @current_movements@,
+WITH @current_movements:FECHA_DOC@,
 monthly AS (
     SELECT ANO_EJE AS ano_eje, SEC_EJEC AS sec_ejec, CAST(month(FECHA_DOC) AS INTEGER) AS month,
            CAST(SUM(MONTO_NACI) AS DECIMAL(29, 2)) AS monto

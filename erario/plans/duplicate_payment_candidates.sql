@@ -1,5 +1,5 @@
 -- Payments to one supplier of one amount within a week, in different spending files.
-WITH @current_movements@,
+WITH @current_movements:FECHA_DOC@,
 sup AS (
     SELECT DISTINCT ANO_EJE, SEC_EJEC, EXPEDIENTE, CICLO, FASE, SECUENCIA, RUC
     FROM expediente_fase WHERE RUC IS NOT NULL

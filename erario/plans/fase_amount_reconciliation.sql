@@ -1,5 +1,5 @@
 -- Spending phases whose amount differs from the sum of their current movements.
-WITH @current_movements@,
+WITH @current_movements:MONTO_NACI@,
 p AS (
     SELECT ANO_EJE, SEC_EJEC, EXPEDIENTE, CICLO, FASE, SECUENCIA, SUM(MONTO_NACI) AS phase_amount
     FROM (SELECT DISTINCT * FROM expediente_fase) d GROUP BY ALL

@@ -59,7 +59,7 @@ def expediente_phase_chain(spark: SparkSession, expediente_fase: DataFrame) -> D
 
 def accrual_by_area_code(movements: DataFrame, expediente: DataFrame) -> DataFrame:
     """Accrued amount per requesting-area code (root code when a file has none)."""
-    per_file = accrued(movements).groupBy("ANO_EJE", "EXPEDIENTE").agg(
+    per_file = accrued(movements, []).groupBy("ANO_EJE", "EXPEDIENTE").agg(
         F.sum("MONTO_NACI").alias("s"))
     areas = expediente.select("ANO_EJE", "EXPEDIENTE",
                               null_if_token("SEC_AREA").alias("SEC_AREA")).distinct()

@@ -87,7 +87,7 @@ def predict_generica_from_glosa(certificado_fase: DataFrame, certificado_meta: D
 
 def monthly_accrual(movements: DataFrame) -> DataFrame:
     """Accrued amount per unit, fiscal year and document month (current movements)."""
-    return (accrued(movements).where(F.col("FECHA_DOC").isNotNull()
+    return (accrued(movements, ["FECHA_DOC"]).where(F.col("FECHA_DOC").isNotNull()
                                      & F.col("ANO_EJE").rlike("^[0-9]{4}$"))
             .groupBy("SEC_EJEC", F.col("ANO_EJE").cast("int").alias("year"),
                      F.month("FECHA_DOC").alias("month"))
@@ -139,7 +139,7 @@ SEGMENTS = 4
 def supplier_features(movements: DataFrame, expediente_fase: DataFrame,
                       expediente_meta: DataFrame, clasificador: DataFrame) -> DataFrame:
     """Per supplier: accrued volume, movements, units served and expense-mix concentration."""
-    per_phase = accrued(movements).groupBy(*PHASE_KEY).agg(
+    per_phase = accrued(movements, []).groupBy(*PHASE_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.sum("MONTO_NACI").alias("s"))
     suppliers = expediente_fase.where(F.col("RUC").isNotNull()).select(*PHASE_KEY, "RUC").distinct()
     volume = (per_phase.join(suppliers, PHASE_KEY)

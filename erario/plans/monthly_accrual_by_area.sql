@@ -1,5 +1,5 @@
 -- Accrued spending per fiscal year, authorisation month and requesting area.
-WITH @current_movements@,
+WITH @current_movements:FECHA_AUTO@,
 areas AS (
     SELECT DISTINCT ANO_EJE, EXPEDIENTE,
            CASE WHEN SEC_AREA IN ('', 'None', '\N') THEN NULL ELSE SEC_AREA END AS SEC_AREA

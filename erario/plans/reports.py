@@ -23,9 +23,13 @@ MONEY = T.DecimalType(29, 2)
 DIFF = T.DecimalType(30, 2)
 
 
-def accrued(movements: DataFrame) -> DataFrame:
-    """Current accrued spending movements (cycle 'G', phase 'D')."""
-    cur = current_movements(movements)
+def accrued(movements: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current accrued spending movements (cycle 'G', phase 'D').
+
+    ``columns`` names the columns a report needs beyond the key and the
+    ordering columns, so the scan reads only those.
+    """
+    cur = current_movements(movements, columns)
     return cur.where((F.col("CICLO") == "G") & (F.col("FASE") == "D"))
 
 
@@ -69,7 +73,7 @@ def execution_by_generica(certificado_meta: DataFrame, expediente_meta: DataFram
 
 def monthly_accrual_by_area(movements: DataFrame, expediente: DataFrame) -> DataFrame:
     """Accrued spending per fiscal year, authorisation month and requesting area."""
-    per_file = (accrued(movements)
+    per_file = (accrued(movements, ["FECHA_AUTO"])
                 .groupBy("ANO_EJE", "EXPEDIENTE", F.month("FECHA_AUTO").alias("month"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("MONTO_NACI").alias("s")))
     areas = (expediente.select("ANO_EJE", "EXPEDIENTE", null_if_token("SEC_AREA").alias("SEC_AREA"))
@@ -83,7 +87,7 @@ def monthly_accrual_by_area(movements: DataFrame, expediente: DataFrame) -> Data
 
 def cumulative_accrual_by_unit(movements: DataFrame) -> DataFrame:
     """Monthly accrued spending per unit with its running total within the year."""
-    monthly = (accrued(movements).where(F.col("FECHA_DOC").isNotNull())
+    monthly = (accrued(movements, ["FECHA_DOC"]).where(F.col("FECHA_DOC").isNotNull())
                .groupBy(F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"),
                         F.month("FECHA_DOC").alias("month"))
                .agg(F.sum("MONTO_NACI").cast(MONEY).alias("monto")))
@@ -101,7 +105,7 @@ def _supplier_movements(movements: DataFrame, expediente_fase: DataFrame) -> Dat
     phase key keeps its distinct non-null suppliers, so a movement counts once
     per supplier.
     """
-    per_phase = (accrued(movements).groupBy(*PHASE_KEY)
+    per_phase = (accrued(movements, []).groupBy(*PHASE_KEY)
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("MONTO_NACI").alias("s")))
     suppliers = expediente_fase.where(F.col("RUC").isNotNull()).select(*PHASE_KEY, "RUC").distinct()
     return per_phase.join(suppliers, PHASE_KEY)
@@ -197,7 +201,7 @@ def fase_amount_reconciliation(expediente_fase: DataFrame, movements: DataFrame)
     """Spending phases whose amount differs from the sum of their current movements."""
     phases = (expediente_fase.distinct().groupBy(*PHASE_KEY)
               .agg(F.sum("MONTO_NACI").alias("phase_amount")))
-    moves = (current_movements(movements).groupBy(*PHASE_KEY)
+    moves = (current_movements(movements, []).groupBy(*PHASE_KEY)
              .agg(F.sum("MONTO_NACI").alias("movement_amount")))
     return _differences(phases, moves, PHASE_KEY, "phase_amount", "movement_amount")
 
@@ -219,7 +223,7 @@ def certificate_balance(certificado_secuencia: DataFrame, movements: DataFrame,
     key = ["ANO_EJE", "SEC_EJEC", "CERTIFICAD"]
     certified = (certificado_secuencia.where(F.col("COD_DOC").isin(*CERTIFIED_DOC_CODES))
                  .groupBy(*key).agg(F.sum("MONTO_NACI").alias("certified")))
-    per_phase = accrued(movements).groupBy(*PHASE_KEY).agg(F.sum("MONTO_NACI").alias("s"))
+    per_phase = accrued(movements, []).groupBy(*PHASE_KEY).agg(F.sum("MONTO_NACI").alias("s"))
     links = (expediente_fase.where(F.col("CERTIFICAD").isNotNull())
              .select(*PHASE_KEY, "CERTIFICAD").distinct())
     spent = (per_phase.join(links, PHASE_KEY).groupBy(*key).agg(F.sum("s").alias("accrued")))
@@ -289,7 +293,7 @@ def user_activity_by_month(movements: DataFrame) -> DataFrame:
 
 def late_modifications_report(movements: DataFrame) -> DataFrame:
     """Current movements last modified in another year than their fiscal year."""
-    cur = current_movements(movements)
+    cur = current_movements(movements, [])
     mod_year = F.year("FECHA_MOD")
     late = cur.where(F.col("FECHA_MOD").isNotNull() & F.col("ANO_EJE").rlike("^[0-9]{4}$")
                      & (mod_year != F.col("ANO_EJE").cast("int")))

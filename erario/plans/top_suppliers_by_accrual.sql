@@ -1,5 +1,5 @@
 -- The ten suppliers with the most accrued spending in each fiscal year.
-WITH @current_movements@,
+WITH @current_movements:MONTO_NACI@,
 links AS (
     SELECT DISTINCT ANO_EJE, SEC_EJEC, EXPEDIENTE, CICLO, FASE, SECUENCIA, RUC
     FROM expediente_fase WHERE RUC IS NOT NULL
