@@ -39,6 +39,28 @@ def key_id(*cols: str | Column) -> Column:
     return F.concat_ws("|", *parts)
 
 
+def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
+    """SHA-256 of the row's values, null marked apart from every value.
+
+    Equal rows have equal digests; distinct rows collide with probability
+    about 2**-128, so a digest stands for the whole row in de-duplication.
+    """
+    names = columns if columns is not None else df.columns
+    parts = [F.when(F.col(c).isNull(), F.lit("\u0000N")).otherwise(
+        F.concat(F.lit("\u0000V"), F.col(c).cast("string"))) for c in names]
+    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+
+
+def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns of the distinct whole rows of ``df``, repeats of a row once.
+
+    Rows are told apart by their digest, so only ``keep`` and 32 bytes per row
+    are shuffled, however wide the table.
+    """
+    return (df.select(*keep, row_digest(df).alias("_row"))
+            .dropDuplicates([*keep, "_row"]).drop("_row"))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null equals null, keeping ``left``'s key columns.

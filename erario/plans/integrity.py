@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erario.functions.joins import broadcast_if_small, key_id
+from erario.functions.joins import broadcast_if_small, key_id, row_digest
 from erario.functions.nulls import normalize_nulls, null_if_token
 from erario.plans.specs import SPECS, IngestSpec, staging_type
 
@@ -53,10 +53,12 @@ RELATIONS = (
 def key_duplicates(name: str, df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Key values held by two or more rows, with copies and distinct row versions.
 
-    Rows are first grouped whole (one row per distinct version with its count),
-    then by key; both steps aggregate map-side.
+    Rows are first grouped by key and row digest (one row per distinct version
+    with its count), then by key; both steps aggregate map-side and shuffle
+    only the key and the digest.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = (df.select(*key, row_digest(df).alias("_row"))
+                .groupBy(*key, "_row").agg(F.count(F.lit(1)).alias("_n")))
     per_key = (versions.groupBy(*key)
                .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
                .where(F.col("copies") >= 2))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erario.functions.joins import broadcast_if_small
+from erario.functions.joins import broadcast_if_small, distinct_rows
 from erario.functions.nulls import null_if_token
 from erario.operators.versions import current_movements
 from erario.plans.marts import CERTIFIED_DOC_CODES, DEFAULT_AREA
@@ -171,7 +171,8 @@ def classifier_rollup(expediente_meta: DataFrame, clasificador: DataFrame) -> Da
 
 def phase_funnel(expediente_fase: DataFrame) -> DataFrame:
     """Files, phases and phase amounts per fiscal year and phase of the spending cycle."""
-    per_file = (expediente_fase.where(F.col("CICLO") == "G").distinct()
+    per_file = (distinct_rows(expediente_fase.where(F.col("CICLO") == "G"),
+                              ["ANO_EJE", "FASE", "SEC_EJEC", "EXPEDIENTE", "MONTO_NACI"])
                 .groupBy("ANO_EJE", "FASE", "SEC_EJEC", "EXPEDIENTE")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("MONTO_NACI").alias("s")))
     return (per_file.groupBy(F.col("ANO_EJE").alias("ano_eje"), F.col("FASE").alias("fase"))
@@ -199,7 +200,7 @@ def _differences(left: DataFrame, right: DataFrame, key: list[str], left_name: s
 
 def fase_amount_reconciliation(expediente_fase: DataFrame, movements: DataFrame) -> DataFrame:
     """Spending phases whose amount differs from the sum of their current movements."""
-    phases = (expediente_fase.distinct().groupBy(*PHASE_KEY)
+    phases = (distinct_rows(expediente_fase, [*PHASE_KEY, "MONTO_NACI"]).groupBy(*PHASE_KEY)
               .agg(F.sum("MONTO_NACI").alias("phase_amount")))
     moves = (current_movements(movements, []).groupBy(*PHASE_KEY)
              .agg(F.sum("MONTO_NACI").alias("movement_amount")))
@@ -209,9 +210,10 @@ def fase_amount_reconciliation(expediente_fase: DataFrame, movements: DataFrame)
 def certificate_line_reconciliation(certificado_secuencia: DataFrame,
                                     certificado_meta: DataFrame) -> DataFrame:
     """Certificate phases whose certified movements differ from their line total."""
-    moves = (certificado_secuencia.where(F.col("COD_DOC").isin(*CERTIFIED_DOC_CODES)).distinct()
+    moves = (distinct_rows(certificado_secuencia.where(F.col("COD_DOC").isin(*CERTIFIED_DOC_CODES)),
+                           [*CERT_PHASE_KEY, "MONTO_NACI"])
              .groupBy(*CERT_PHASE_KEY).agg(F.sum("MONTO_NACI").alias("movements")))
-    lines = (certificado_meta.distinct().groupBy(*CERT_PHASE_KEY)
+    lines = (distinct_rows(certificado_meta, [*CERT_PHASE_KEY, "MONTO_NACI"]).groupBy(*CERT_PHASE_KEY)
              .agg(F.sum("MONTO_NACI").alias("lines")))
     out = _differences(moves, lines, CERT_PHASE_KEY, "movements", "lines")
     return out.withColumnRenamed("certificad", "certificado")
@@ -243,7 +245,7 @@ def certified_by_funding_source(certificado_fase: DataFrame, certificado_secuenc
     moves = (certificado_secuencia.where(F.col("COD_DOC").isin(*CERTIFIED_DOC_CODES))
              .groupBy(*CERT_PHASE_KEY)
              .agg(F.count(F.lit(1)).alias("n"), F.sum("MONTO_NACI").alias("s")))
-    phases = (certificado_fase.distinct()
+    phases = (distinct_rows(certificado_fase, [*CERT_PHASE_KEY, "FUENTE_FIN"])
               .select(*CERT_PHASE_KEY, F.trim(F.col("FUENTE_FIN")).alias("fuente")))
     sources = broadcast_if_small(
         fuente.where(F.col("esta_fuente") == "1")
@@ -257,7 +259,9 @@ def certified_by_funding_source(certificado_fase: DataFrame, certificado_secuenc
 
 def payment_lag_by_unit(expediente_fase: DataFrame) -> DataFrame:
     """Days from accrual to payment of linked phases per unit and year."""
-    phases = expediente_fase.distinct().where(F.col("MEJOR_FECH").isNotNull())
+    phases = distinct_rows(expediente_fase.where(F.col("MEJOR_FECH").isNotNull()),
+                           ["ANO_EJE", "SEC_EJEC", "EXPEDIENTE", "CICLO", "FASE", "SECUENCIA",
+                            "SECUENCIA_", "MEJOR_FECH"])
     group = ["ANO_EJE", "SEC_EJEC", "EXPEDIENTE", "CICLO"]
     accruals = phases.where(F.col("FASE") == "D").select(
         *group, F.col("SECUENCIA").alias("link"), F.col("MEJOR_FECH").alias("d_date"))
@@ -274,11 +278,11 @@ def payment_lag_by_unit(expediente_fase: DataFrame) -> DataFrame:
 
 def user_activity_by_month(movements: DataFrame) -> DataFrame:
     """Movements created and modified per operator and month."""
-    distinct_rows = movements.distinct()
+    unique = distinct_rows(movements, ["USUARIO_IN", "FECHA_ING", "USUARIO_MO", "FECHA_MOD"])
 
     def side(user: str, day: str, name: str) -> DataFrame:
         u = null_if_token(user)
-        return (distinct_rows.where(u.isNotNull() & F.col(day).isNotNull())
+        return (unique.where(u.isNotNull() & F.col(day).isNotNull())
                 .groupBy(F.col(user).alias("usuario"),
                          F.date_format(day, "yyyy-MM").alias("month"))
                 .agg(F.count(F.lit(1)).alias(name)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from erario.functions.joins import row_digest
 from erario.functions.nulls import normalize_nulls
 from erario.operators.versions import MOVEMENT_KEY, VERSION_ORDER
 from erario.session import ship_package
@@ -143,13 +144,6 @@ def accrual_totals(store: TableStore, table: str = "accrual_totals") -> DataFram
                     F.col("movements").cast("long").alias("movements")))
 
 
-def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of all columns (null marked apart from any value): equal rows, equal digests."""
-    parts = [F.when(F.col(c).isNull(), F.lit("\u0000N")).otherwise(
-        F.concat(F.lit("\u0000V"), F.col(c).cast("string"))) for c in df.columns]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
-
-
 def run_daily_intake(spark: SparkSession, source_dir: str, schema: T.StructType,
                      store: TableStore, checkpoint: str, table: str = "daily_intake",
                      files_per_batch: int | None = None) -> None:
