@@ -40,21 +40,23 @@ def key_id(*cols: str | Column) -> Column:
 
 
 def row_digest(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """SHA-256 of the row's values, null marked apart from every value.
+    """A 128-bit digest of the row's values: two seeded ``xxhash64`` of all columns.
 
-    Equal rows have equal digests; distinct rows collide with probability
-    about 2**-128, so a digest stands for the whole row in de-duplication.
+    Each value is preceded by its null flag, so rows that differ only in which
+    column is null still differ. Equal rows have equal digests; distinct rows
+    collide with probability about 2**-128, so a digest stands for the whole row
+    in de-duplication while costing 16 bytes.
     """
     names = columns if columns is not None else df.columns
-    parts = [F.when(F.col(c).isNull(), F.lit("\u0000N")).otherwise(
-        F.concat(F.lit("\u0000V"), F.col(c).cast("string"))) for c in names]
-    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+    values = [part for c in names for part in (F.col(c).isNull(), F.col(c))]
+    return F.struct(F.xxhash64(F.lit(17), *values).alias("h1"),
+                    F.xxhash64(F.lit(41), *values).alias("h2"))
 
 
 def distinct_rows(df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns of the distinct whole rows of ``df``, repeats of a row once.
 
-    Rows are told apart by their digest, so only ``keep`` and 32 bytes per row
+    Rows are told apart by their digest, so only ``keep`` and 16 bytes per row
     are shuffled, however wide the table.
     """
     return (df.select(*keep, row_digest(df).alias("_row"))

@@ -149,8 +149,8 @@ def run_daily_intake(spark: SparkSession, source_dir: str, schema: T.StructType,
                      files_per_batch: int | None = None) -> None:
     """Distinct movements entered per day and unit, as rows of every file arrive.
 
-    Exact repeats are recognised by a digest of the whole row kept in the
-    streaming state, so the seen-row set costs a fixed size per row. The
+    Exact repeats are recognised by a 128-bit digest of the whole row kept in
+    the streaming state, so the seen-row set costs 16 bytes per distinct row. The
     per-day totals are small (days times units) and republished whole.
     """
     reader = spark.readStream.schema(schema)
