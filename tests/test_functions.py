@@ -21,8 +21,8 @@ def test_digest_tells_apart_where_the_null_is(spark):
     df = spark.createDataFrame([(None, 5), (5, None), (5, None), (None, None)], "a int, b int")
     digests = [r.d for r in df.select(row_digest(df).alias("d")).collect()]
     assert digests[0] != digests[1] and digests[1] == digests[2] and digests[3] not in digests[:3]
-    assert sorted(tuple(r) for r in distinct_rows(df, ["a"]).collect()) == sorted(
-        [(None,), (5,), (None,)], key=str)
+    kept = sorted((tuple(r) for r in distinct_rows(df, ["a"]).collect()), key=str)
+    assert kept == sorted([(None,), (5,), (None,)], key=str)
 
 
 def test_join_null_safe_matches_null_keys(spark):
