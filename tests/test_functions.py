@@ -28,6 +28,6 @@ def test_digest_tells_apart_where_the_null_is(spark):
 def test_join_null_safe_matches_null_keys(spark):
     left = spark.createDataFrame([(None, 1), ("x", 2)], "k string, v int")
     right = spark.createDataFrame([(None, 10), ("x", 20), ("y", 30)], "k string, w int")
-    got = sorted((r.k, r.v, r.w) for r in join_null_safe(left, right, ["k"]).collect())
-    assert got == sorted([(None, 1, 10), ("x", 2, 20)], key=str)
+    got = {(r.k, r.v, r.w) for r in join_null_safe(left, right, ["k"]).collect()}
+    assert got == {(None, 1, 10), ("x", 2, 20)}
     assert join_null_safe(left, right, ["k"], "left").where(F.col("w").isNull()).count() == 0
