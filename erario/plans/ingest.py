@@ -107,10 +107,17 @@ class IngestReport:
 
 def ingest_extract(spark: SparkSession, extracts_dir: str, store: TableStore,
                    spec: IngestSpec, window: YearWindow,
-                   partition_by_year: bool = True) -> IngestReport:
-    """Load one extract into its staging table, replacing all of its rows."""
+                   partition_by_year: bool = True, strict: bool = False) -> IngestReport:
+    """Load one extract into its staging table, replacing all of its rows.
+
+    With ``strict``, an extract lacking a field its spec reads, or holding it
+    with another type, fails before anything is written.
+    """
     start = time.time()
     raw = read_extract(spark, extracts_dir, spec.source)
+    if strict:
+        from erario.plans.integrity import check_schema
+        check_schema(spec, raw.schema)
     staged = stage(raw, spec, window)
     result: LoadResult = store.replace(
         spec.target, staged, partition_by=["ano_eje"] if partition_by_year else None)

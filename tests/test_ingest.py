@@ -112,3 +112,26 @@ def test_filter_and_remap(spark):
                                                        (2, None, "Y", "1", None)]
     missing = filter_and_remap(df, None, {"abrev_fuente": "nope"})
     assert {r.abrev_fuente for r in missing.collect()} == {None}
+
+
+def test_strict_ingest_fails_on_drift(spark, tmp_path):
+    import tempfile
+
+    from erario.plans.ingest import ingest_extract
+    from erario.plans.integrity import SchemaDriftError, drift_rows
+    from erario.sources.store import TableStore
+    folder = tempfile.mkdtemp(prefix="drift-", dir="/tmp")
+    # A certificate header extract whose state field is missing and whose year is a number.
+    spark.createDataFrame([(2024, "C1", "000090", "2", "x", "y", "z", "w")],
+                          "ANO_EJE int, CERTIFICAD string, SEC_EJEC string, TIPO_CERTI string, "
+                          "COD_ERROR string, COD_MENSA string, ESTADO_ENV string, EXTRA string") \
+        .write.parquet(f"{folder}/certificado.parquet")
+    spec = SPEC_BY_KEY["certificado"]
+    statuses = {r[1]: r[2] for r in drift_rows(spec, spark.read.parquet(
+        f"{folder}/certificado.parquet").schema)}
+    assert statuses["ESTADO_REG"] == "missing" and statuses["ANO_EJE"] == "type"
+    assert statuses["EXTRA"] == "extra" and statuses["CERTIFICAD"] == "ok"
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    with pytest.raises(SchemaDriftError):
+        ingest_extract(spark, folder, store, spec, ALL_YEARS, strict=True)
+    assert not store.exists("certificado")
