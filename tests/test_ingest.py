@@ -135,3 +135,18 @@ def test_strict_ingest_fails_on_drift(spark, tmp_path):
     with pytest.raises(SchemaDriftError):
         ingest_extract(spark, folder, store, spec, ALL_YEARS, strict=True)
     assert not store.exists("certificado")
+
+
+def test_schema_drift_report_on_extracts(spark, sf_dir):
+    report = {(r.table, r.field): (r.status, r.found_type)
+              for r in jobs.schema_drift_report(spark, sf_dir).collect()}
+    for spec in SPECS:
+        raw = spark.read.parquet(f"{sf_dir}/{spec.source}.parquet").schema
+        read = {spec.source_field(c) for c in spec.columns}
+        for field in raw.fields:
+            status, found = report[(spec.target, field.name)]
+            assert found == field.dataType.simpleString()
+            assert status == ("ok" if field.name in read else "extra")
+        missing = [f for (t, f), (s, _) in report.items() if t == spec.target and s != "ok"
+                   and s != "extra"]
+        assert missing == []
