@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.plans.reports import MONEY, PHASE_KEY, _with_generica, accrued
+from erario.session import ensure_checkpoint_dir
 
 CERT_PHASE = ["ANO_EJE", "SEC_EJEC", "CERTIFICAD", "SECUENCIA"]
 # Held-out phases: certificates whose number ends in one of these digits.
@@ -60,8 +61,9 @@ def predict_generica_from_glosa(certificado_fase: DataFrame, certificado_meta: D
     frequent training label there, that label is the prediction instead, so
     the result is never worse than the baseline on text that carries no signal.
     """
-    labelled = phase_labels(certificado_fase, certificado_meta, clasificador) \
-        .where(F.col("label").isNotNull())
+    ensure_checkpoint_dir(certificado_fase.sparkSession)
+    labelled = (phase_labels(certificado_fase, certificado_meta, clasificador)
+                .where(F.col("label").isNotNull()).checkpoint())
     held = F.substring(F.col("CERTIFICAD"), -1, 1).isin(*HELD_OUT_DIGITS)
     train, test = labelled.where(~held), labelled.where(held)
     majority = (train.groupBy("label").count()
@@ -103,7 +105,8 @@ def accrual_forecast_by_unit(movements: DataFrame) -> DataFrame:
     up to m ('seasonal'). Without earlier years the forecast is this year's
     mean month so far ('run_rate').
     """
-    monthly = monthly_accrual(movements)
+    ensure_checkpoint_dir(movements.sparkSession)
+    monthly = monthly_accrual(movements).checkpoint()     # read five times below
     latest = monthly.groupBy("SEC_EJEC").agg(F.max("year").alias("year"))
     current = monthly.join(latest, ["SEC_EJEC", "year"])
     cut = current.groupBy("SEC_EJEC", "year").agg(F.max("month").alias("last_month"),
@@ -172,6 +175,8 @@ def supplier_segmentation(movements: DataFrame, expediente_fase: DataFrame,
         F.log1p(F.col("movements").cast("double")).alias("f_frequency"),
         F.log1p(F.col("units").cast("double")).alias("f_units"),
         F.coalesce("top_share", F.lit(0.0)).alias("f_mix"))
+    ensure_checkpoint_dir(movements.sparkSession)
+    numeric = numeric.checkpoint()       # k-means passes over the features many times
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["f_volume", "f_frequency", "f_units", "f_mix"],
                         outputCol="raw_features"),

@@ -280,19 +280,22 @@ def user_activity_by_month(movements: DataFrame) -> DataFrame:
     """Movements created and modified per operator and month."""
     unique = distinct_rows(movements, ["USUARIO_IN", "FECHA_ING", "USUARIO_MO", "FECHA_MOD"])
 
-    def side(user: str, day: str, name: str) -> DataFrame:
-        u = null_if_token(user)
-        return (unique.where(u.isNotNull() & F.col(day).isNotNull())
-                .groupBy(F.col(user).alias("usuario"),
-                         F.date_format(day, "yyyy-MM").alias("month"))
-                .agg(F.count(F.lit(1)).alias(name)))
-
-    created = side("USUARIO_IN", "FECHA_ING", "created")
-    modified = side("USUARIO_MO", "FECHA_MOD", "modified")
-    return (created.join(modified, ["usuario", "month"], "full")
-            .select("usuario", "month",
-                    F.coalesce("created", F.lit(0)).cast("long").alias("created"),
-                    F.coalesce("modified", F.lit(0)).cast("long").alias("modified")))
+    def event(user: str, day: str, kind: str) -> F.Column:
+        valid = null_if_token(user).isNotNull() & F.col(day).isNotNull()
+        return F.when(valid, F.struct(F.col(user).alias("usuario"),
+                                      F.date_format(day, "yyyy-MM").alias("month"),
+                                      F.lit(kind).alias("kind")))
+
+    # Each distinct row yields its creation and its modification event; one
+    # aggregation counts both.
+    events = unique.select(F.explode(F.array(event("USUARIO_IN", "FECHA_ING", "created"),
+                                             event("USUARIO_MO", "FECHA_MOD", "modified")))
+                           .alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    return (events.groupBy("usuario", "month")
+            .agg(F.sum(F.when(F.col("kind") == "created", 1).otherwise(0)).cast("long")
+                 .alias("created"),
+                 F.sum(F.when(F.col("kind") == "modified", 1).otherwise(0)).cast("long")
+                 .alias("modified")))
 
 
 def late_modifications_report(movements: DataFrame) -> DataFrame:
