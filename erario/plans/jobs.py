@@ -501,3 +501,24 @@ def supplier_segmentation(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return learning.supplier_segmentation(*_raw(spark, extracts_dir, "expediente_secuencia",
                                                 "expediente_fase", "expediente_meta",
                                                 "clasificador"))
+
+
+def execution_by_area(spark: SparkSession, extracts_dir: str,
+                      window: YearWindow = ALL_YEARS) -> DataFrame:
+    """Budget execution per fiscal year and requesting area: certified, accrued, rate."""
+    fact = marts.hechos_institucional_consolidados(
+        staged(spark, extracts_dir, "certificado_secuencia", window),
+        certificate_area(spark, extracts_dir, window))
+    lines = marts.dm_expediente(
+        staged(spark, extracts_dir, "expediente_secuencia", window),
+        staged(spark, extracts_dir, "expediente", window),
+        staged(spark, extracts_dir, "expediente_fase", window),
+        staged(spark, extracts_dir, "expediente_meta", window),
+        catalog(spark, extracts_dir, "clasificador"))
+    return marts.execution_by_area(fact, lines)
+
+
+def uncertified_accrual_by_unit(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Accrued spending without a budget certificate per year and unit."""
+    return reports.uncertified_accrual_by_unit(*_raw(spark, extracts_dir, "expediente_secuencia",
+                                                     "expediente_fase"))

@@ -238,3 +238,23 @@ def hechos_pim(vw_pim: DataFrame, area: DataFrame, clasificador: DataFrame,
                     "id_area", "cod_siaf_area",
                     F.col("id_clasificador").alias("id_generica"),
                     F.col("nomb_clasif").alias("generica"), "monto_pia", "monto_pim"))
+
+
+def execution_by_area(fact_certified: DataFrame, accrued_lines: DataFrame) -> DataFrame:
+    """Certified versus accrued amounts per fiscal year and requesting area.
+
+    ``fact_certified`` is the certified-amount fact (a certificate attributed
+    to several areas counts under each, unattributed money under the root);
+    ``accrued_lines`` the accrued-spending lines mart. Both are summed to
+    (year, area) before they meet, so the join is between two small tables.
+    """
+    certified = fact_certified.groupBy(F.col("anio").alias("ano_eje"),
+                                       F.col("cod_siaf_area").alias("area")) \
+        .agg(F.sum("monto").alias("certified"))
+    spent = accrued_lines.groupBy("ano_eje", F.col("area_siaf").alias("area")) \
+        .agg(F.sum("monto_nacional").alias("accrued"))
+    rate = F.when(F.col("certified").isNull() | (F.col("certified") == 0), F.lit(None)) \
+        .otherwise(F.col("accrued").cast("double") / F.col("certified").cast("double"))
+    return (certified.join(spent, ["ano_eje", "area"], "full")
+            .select("ano_eje", "area", F.col("certified").cast(T.DecimalType(29, 2)).alias("certified"),
+                    F.col("accrued").cast(T.DecimalType(29, 2)).alias("accrued"), rate.alias("rate")))

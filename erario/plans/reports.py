@@ -343,3 +343,19 @@ def approx_amount_quantiles(certificado_meta: DataFrame, clasificador: DataFrame
                           .alias("_z"))
             .select("generica", F.col("_z.q").alias("q"),
                     F.col("_z.value").cast(T.DecimalType(19, 2)).alias("value")))
+
+
+def uncertified_accrual_by_unit(movements: DataFrame, expediente_fase: DataFrame) -> DataFrame:
+    """Accrued spending not backed by a budget certificate, per fiscal year and unit.
+
+    A current accrued movement is uncertified when none of its phases (rows
+    equal on the phase key) names a certificate, a movement without any phase
+    included. Spending accrued without a prior certificate is a budget-control
+    exception, so the report lists where it happens and how much it is.
+    """
+    per_phase = accrued(movements, []).groupBy(*PHASE_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("MONTO_NACI").alias("s"))
+    certified = expediente_fase.where(F.col("CERTIFICAD").isNotNull()).select(*PHASE_KEY).distinct()
+    return (per_phase.join(certified, PHASE_KEY, "left_anti")
+            .groupBy(F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"))
+            .agg(F.sum("n").cast("long").alias("movements"), F.sum("s").cast(MONEY).alias("monto")))
