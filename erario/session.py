@@ -35,6 +35,9 @@ def build_session(master: str | None = None, app_name: str = "erario",
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -48,8 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session has no executors elsewhere: a local folder is shared.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        root = spark.sparkContext.getCheckpointDir()
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="run-")
+            spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[app] + "/rdd")
+        root = _LOCAL_ROOTS[app]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
