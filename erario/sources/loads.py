@@ -100,3 +100,22 @@ def year_summary(df: DataFrame, year: str = "ano_eje", amount: str = "monto_naci
     """Rows and amount per fiscal year of a staged table."""
     return df.groupBy(F.col(year).alias("ano_eje")).agg(
         F.count(F.lit(1)).cast("long").alias("rows"), F.sum(amount).cast(MONEY).alias("monto"))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    num_partitions: int = 1, properties: Mapping[str, str] | None = None
+                    ) -> DataFrame:
+    """Read a database table or view, split into ranges of a numeric column.
+
+    With ``partition_column`` and bounds, Spark issues ``num_partitions``
+    range queries in parallel; filters and column choices are pushed into them.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in dict(properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions)))
+    return reader.load()
