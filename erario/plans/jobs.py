@@ -371,12 +371,16 @@ def reload_years(spark: SparkSession, extracts_dir: str, store: TableStore, key:
 def merge_movement_batch(store: TableStore, name: str, batch: DataFrame):
     """Merge a batch of raw movement rows into a keyed table of current movements.
 
-    Newer versions replace, new keys insert, stale rows change nothing; the
-    result is published at once, so replaying a batch or restarting mid-merge
-    leaves the same table.
+    Newer versions replace, new keys insert, stale rows change nothing. Only the
+    fiscal years present in the batch are read and rewritten (a table laid out
+    by year keeps its other years' folders), and the result is published at
+    once, so replaying a batch or restarting mid-merge leaves the same table.
     """
-    merged = merge_latest(store.read(name), normalize_nulls(batch))
-    return store.replace(name, merged)
+    rows = normalize_nulls(batch)
+    years = [r[0] for r in rows.select("ANO_EJE").distinct().collect()]   # a handful of years
+    touched = store.read(name).where(F.col("ANO_EJE").isin(years))
+    merged = merge_latest(touched, rows)
+    return store.replace_years(name, merged, years, year_column="ANO_EJE")
 
 
 # -- hierarchies --------------------------------------------------------------
