@@ -428,14 +428,21 @@ def filter_required(spark: SparkSession, extracts_dir: str, spec: dict | None =
 
 
 def urgent_large_phase(row: dict) -> bool:
-    """Example row predicate: a phase above 1000.00 whose description says URGENTE."""
+    """Example row predicate as plain Python: above 1000.00 and URGENTE in the description."""
     return row["MONTO_NACI"] > 1000 and "URGENTE" in row["GLOSA"]
 
 
+# The same predicate as a Column, evaluated inside the JVM with the scan.
+URGENT_LARGE_PHASE = (F.col("MONTO_NACI") > 1000) & F.col("GLOSA").contains("URGENTE")
+
+
 def filter_custom(spark: SparkSession, extracts_dir: str, predicate=None) -> DataFrame:
-    """Certificate phases kept by any row predicate (a Column or a Python function)."""
+    """Certificate phases kept by any row predicate (a Column or a Python function).
+
+    A Column stays in generated code; a Python function runs in Arrow batches.
+    """
     return filters.custom_filter(read_extract(spark, extracts_dir, "certificado_fase"),
-                                 urgent_large_phase if predicate is None else predicate)
+                                 URGENT_LARGE_PHASE if predicate is None else predicate)
 
 
 def filter_remap_result(spark: SparkSession, extracts_dir: str) -> DataFrame:

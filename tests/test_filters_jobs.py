@@ -18,9 +18,10 @@ def test_filter_job_matches_sql(spark, name, folder, request):
     assert_same_rows(rows_of_spark(df), rows_of_sql(duck(path), reference_sql(name)))
 
 
-def test_custom_filter_does_not_depend_on_split(spark, sf_dir):
-    one = rows_of_spark(jobs.filter_custom(spark, sf_dir))
-    raw = spark.read.parquet(f"{sf_dir}/certificado_fase.parquet").repartition(7)
+def test_python_predicate_equals_column_and_ignores_split(spark, sf_dir):
     from erario.operators.filters import custom_filter
-    many = rows_of_spark(custom_filter(raw, jobs.urgent_large_phase))
-    assert_same_rows(one, many)
+    one = rows_of_spark(jobs.filter_custom(spark, sf_dir))
+    raw = spark.read.parquet(f"{sf_dir}/certificado_fase.parquet")
+    for parts in (1, 7):
+        many = rows_of_spark(custom_filter(raw.repartition(parts), jobs.urgent_large_phase))
+        assert_same_rows(one, many)
