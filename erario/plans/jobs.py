@@ -432,8 +432,9 @@ def urgent_large_phase(row: dict) -> bool:
     return row["MONTO_NACI"] > 1000 and "URGENTE" in row["GLOSA"]
 
 
-# The same predicate as a Column, evaluated inside the JVM with the scan.
-URGENT_LARGE_PHASE = (F.col("MONTO_NACI") > 1000) & F.col("GLOSA").contains("URGENTE")
+def urgent_large_phase_column():
+    """The same predicate as a Column, evaluated inside the JVM with the scan."""
+    return (F.col("MONTO_NACI") > 1000) & F.col("GLOSA").contains("URGENTE")
 
 
 def filter_custom(spark: SparkSession, extracts_dir: str, predicate=None) -> DataFrame:
@@ -442,7 +443,7 @@ def filter_custom(spark: SparkSession, extracts_dir: str, predicate=None) -> Dat
     A Column stays in generated code; a Python function runs in Arrow batches.
     """
     return filters.custom_filter(read_extract(spark, extracts_dir, "certificado_fase"),
-                                 URGENT_LARGE_PHASE if predicate is None else predicate)
+                                 urgent_large_phase_column() if predicate is None else predicate)
 
 
 def filter_remap_result(spark: SparkSession, extracts_dir: str) -> DataFrame:
