@@ -1,8 +1,8 @@
 """Readers of raw extracts and catalog tables.
 
-An extracts folder holds one table per extract or catalog. Parquet folders or
-files named ``<name>.parquet`` are read directly; ``<name>.dbf`` files go
-through the dBASE source of this package.
+An extracts folder holds one table per extract or catalog. Parquet files or
+folders named ``<name>.parquet`` (or just ``<name>``) are read directly;
+``<name>.dbf`` files go through the dBASE source of this package.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if _exists(spark, dbf):
         from erario.sources.dbf import read_dbf
         return read_dbf(spark, dbf)
+    plain = f"{base}/{name}"
+    if _exists(spark, plain):
+        return spark.read.parquet(plain)
     raise FileNotFoundError(f"no extract {name!r} in {folder}")
 
 
