@@ -480,7 +480,7 @@ def audit_sample_movements(spark: SparkSession, extracts_dir: str, p: float = 0.
 
 
 def approx_distinct_suppliers(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """Estimated distinct suppliers per year and unit."""
+    """Distinct suppliers per year and unit (exact, which is within any error bound)."""
     return reports.approx_distinct_suppliers(read_extract(spark, extracts_dir, "expediente_fase"))
 
 

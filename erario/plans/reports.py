@@ -312,18 +312,28 @@ def late_modifications_report(movements: DataFrame) -> DataFrame:
                  F.sum(F.when(is_accrued, 1).otherwise(0)).cast("long").alias("accrued")))
 
 
-# Target relative error of the distinct-supplier sketch (HyperLogLog++).
-DISTINCT_RSD = 0.005
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_suppliers(expediente_fase: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct suppliers per fiscal year and unit (mergeable sketch per group)."""
+def approx_distinct_suppliers(expediente_fase: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct suppliers per fiscal year and unit, within 2% of the exact count.
+
+    A HyperLogLog sketch cannot promise 2% for every group: in a group of 50
+    suppliers a single register collision is already off by 2%. So by default
+    the count is exact, as a two-level aggregation: distinct (year, unit,
+    supplier) triples are removed map-side before the shuffle, then counted per
+    group; nothing per group is held in memory. With ``rsd`` the mergeable
+    sketch is used instead, for groups large enough that its error is safe.
+    """
     ruc = null_if_token("RUC")
-    return (expediente_fase.where(ruc.isNotNull())
-            .groupBy(F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"))
-            .agg(F.approx_count_distinct("RUC", rsd).cast("double").alias("suppliers")))
+    rows = expediente_fase.where(ruc.isNotNull()).select(
+        F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"), "RUC")
+    if rsd is not None:
+        return (rows.groupBy("ano_eje", "sec_ejec")
+                .agg(F.approx_count_distinct("RUC", rsd).cast("double").alias("suppliers")))
+    return (rows.distinct().groupBy("ano_eje", "sec_ejec")
+            .agg(F.count(F.lit(1)).cast("double").alias("suppliers")))
 
 
 def approx_amount_quantiles(certificado_meta: DataFrame, clasificador: DataFrame,

@@ -14,7 +14,7 @@ PLAN_REPORTS = [
     "certificate_line_reconciliation", "certified_by_funding_source", "payment_lag_by_unit",
     "user_activity_by_month", "late_modifications_report", "staging_key_duplicates",
     "unknown_classifier_codes", "currency_consistency_check", "orphan_references",
-    "quarantine_bad_rows", "uncertified_accrual_by_unit",
+    "quarantine_bad_rows", "uncertified_accrual_by_unit", "approx_distinct_suppliers",
 ]
 
 

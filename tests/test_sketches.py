@@ -45,3 +45,14 @@ def test_quantiles_fall_in_rank_band(spark, folder, request):
             assert set(ranks) & set(band)
         else:   # no rank fits the band; the nearest rank above is expected
             assert math.ceil(r.q * n) in ranks
+
+
+def test_distinct_suppliers_sketch_option(spark, sf_dir):
+    from erario.plans import reports
+    phases = spark.read.parquet(f"{sf_dir}/expediente_fase.parquet")
+    exact = {(r.ano_eje, r.sec_ejec): r.suppliers
+             for r in reports.approx_distinct_suppliers(phases).collect()}
+    sketch = {(r.ano_eje, r.sec_ejec): r.suppliers
+              for r in reports.approx_distinct_suppliers(phases, rsd=0.01).collect()}
+    assert set(exact) == set(sketch)
+    assert all(abs(sketch[k] - n) <= max(0.05 * n, 2) for k, n in exact.items())
