@@ -10,7 +10,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import decontamination, packing, pii, quality, simhash
+from erario.llm import decontamination, main_text, packing, pii, quality, shards, simhash, url_rules
+
+URL_LIST = (
+    url_rules.ListRule("allow", "com"),
+    url_rules.ListRule("block", "example.com", "/en/"),
+    url_rules.ListRule("allow", "www.example.com", "/en/"),
+    url_rules.ListRule("block", "net", "/es/"),
+    url_rules.ListRule("block", "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +66,26 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), vocabulary_file())
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = main_text.extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen shards of all documents with near-equal bytes, close in length, language, source and id."""
+    docs = _table(spark, tables_dir, "documents")
+    rows = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+                       F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "lang", "source")
+    placed = shards.kd_shards(rows, [F.log(F.col("size")), F.crc32(F.col("lang").cast("binary")),
+                                     F.crc32(F.col("source").cast("binary")), F.col("doc_id")], F.col("size"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's URL."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_LIST).select("page_id", "host", "path", "rule", "verdict", "confidence")
