@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import decontamination, main_text, packing, pii, quality, shards, simhash, url_rules
+from erario.llm import decontamination, main_text, packing, passages, pii, quality, shards, simhash, url_rules
 
 URL_LIST = (
     url_rules.ListRule("allow", "com"),
@@ -89,3 +89,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page's URL."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, URL_LIST).select("page_id", "host", "path", "rule", "verdict", "confidence")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))
