@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import decontamination, main_text, packing, passages, pii, quality, shards, simhash, url_rules
+from erario.llm import decontamination, language_model, main_text, packing, passages, pii, quality, shards, simhash, url_rules
 
 URL_LIST = (
     url_rules.ListRule("allow", "com"),
@@ -94,3 +94,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     return passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model and word-frequency scores of every document; a seventh of them is held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    return language_model.score_texts(_table(spark, tables_dir, "documents"), held_out=held_out)

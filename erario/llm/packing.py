@@ -12,18 +12,24 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import compress
+from operator import not_
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from erario.llm.common import vectorized
 from erario.session import ensure_checkpoint_dir, ship_package
 
 END_OF_DOCUMENT = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
+ENCODED_TEXTS = 1000
 GROUP_PIECES = 20_000
 
 
@@ -44,26 +50,71 @@ class Capacity:
 class WordEncoder:
     """Token ids of texts, remembered word by word.
 
-    The vocabulary's rules never join characters across white space, so the ids of a text are
-    those of its words in a row. ``encode`` returns little-endian unsigned 32-bit ids.
+    For vocabularies with word-end tokens, which drop white space and case: the ids of a text are those of
+    its words in a row, and a run of letters is always encoded by itself. Other vocabularies encode whole texts.
+    Ids are little-endian unsigned 32-bit integers.
     """
 
+    SEPARATOR = "\x01"
+
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        # Lower-casing A-Z first gives the same ids, except inside special tokens such as <|endoftext|>.
-        if "<|" not in text and text.isascii():
-            text = text.lower()
-        words = text.split(" ") if "\n" not in text else text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        self.by_word = getattr(self.tokenizer.model, "end_of_word_suffix", None) == "</w>"
+        self.letters = Tokenizer(self.tokenizer.model)      # for runs of small letters, which need no other rule
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.known: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. New words of all texts are encoded together, so give many texts at once."""
+        raw = [text.encode() for text in texts]
+        # Texts that may hold a special token or the separator are encoded whole.
+        split = [None if not self.by_word or b"<|" in t or b"\x01" in t else t.lower().split() for t in raw]
+        new = {w for w in set().union(*filter(None, split)) if w not in self.known}
+        if new and len(self.known) > CACHED_WORDS:
+            self.known, new = {}, set().union(*filter(None, split))
+        self._learn(new)
+        return [self._ids([text], self.tokenizer).tobytes() if words is None else b"".join(map(self.known.__getitem__, words))
+                for text, words in zip(texts, split, strict=True)]
+
+    @staticmethod
+    def _ids(texts: list[str], tokenizer: Tokenizer) -> np.ndarray:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.array(f.ids, "<u4") for f in found])
+
+    def _learn(self, words: set[bytes]) -> None:
+        # A full stop or comma after a letter or digit is a token of its own.
+        stems = {w: w[:-1] for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
+        new = [w for w in {*(words - stems.keys()), *stems.values(), b".", b","} if w not in self.known]
+        text = [w.decode() for w in new]
+        simple = [t.isalpha() and (t.isascii() or t == t.lower() and is_normalized("NFC", t)) for t in text]
+        plain, other = list(compress(new, simple)), list(compress(new, map(not_, simple)))
+        if plain:
+            ids = self._ids([" ".join(compress(text, simple))], self.letters)
+            self._remember(plain, ids, np.flatnonzero(self._word_ends[ids]) + 1, 0)
+        if other:
+            mark = f" {self.SEPARATOR} "
+            ids = self._ids([mark.join(w.decode() for w in other) + mark], self.tokenizer)
+            self._remember(other, ids, np.flatnonzero(ids == self._separator_id) + 1, 1)
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[-1:]]
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, marks: int) -> None:
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word] = raw[start:end - 4 * marks]
+            start = end
+
+    @cached_property
+    def _word_ends(self) -> np.ndarray:
+        """Whether each id ends a word."""
+        ends = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            ends[number] = token.endswith("</w>")
+        return ends
+
+    @cached_property
+    def _separator_id(self) -> int:
+        return self._ids([self.SEPARATOR], self.tokenizer)[0]
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
@@ -75,16 +126,18 @@ def cut_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: s
     (a few MB) travels with the tasks.
     """
     with open(vocabulary, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"definition": file.read()})
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(definition.value)
+        # A Python worker keeps a broadcast value from task to task, and with it the words learned so far.
+        kept = shared.value
+        encoder = kept.get("encoder") or WordEncoder(kept["definition"])
+        kept["encoder"] = encoder
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for value in batch:
-                ids = encoder.encode(value or "") + end
+            texts, rows = [value or "" for value in batch], []
+            for ids in (ids + end for at in range(0, len(texts), ENCODED_TEXTS) for ids in encoder.encode(texts[at:at + ENCODED_TEXTS])):
                 pieces = [ids[at:at + 4 * length] for at in range(0, len(ids), 4 * length)]
                 rows.append([{"piece": k, "start": k * length, "length": len(p) // 4, "ids_crc32": zlib.crc32(p),
                               **({"ids": np.frombuffer(p, "<u4").astype("int32").tolist()} if keep_ids else {})}

@@ -66,7 +66,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     radius = (max_distance + 1) // 2
     masks = [sum(1 << b for b in bits) for k in range(radius + 1) for bits in combinations(range(BITS), k)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    variants = distinct.select("fp", F.explode(F.lit(signed)).alias("mask")).select(
+    # Each row becomes dozens, so the few bytes of fingerprints are spread over all partitions first.
+    partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = distinct.repartition(partitions, F.xxhash64("fp")).select("fp", F.explode(F.lit(signed)).alias("mask")).select(
         F.col("fp").bitwiseXOR(F.col("mask")).alias("variant"), "fp")
     met = (variants.groupBy("variant").agg(F.collect_set("fp").alias("fps"))
            .where(F.size("fps") > 1))
