@@ -62,7 +62,6 @@ def allow_list_predicate(schema: T.StructType, spec: Mapping[str, list | None] |
         else:
             usable = [v for v in values if _same_family(v, types[name])]
             term = column.isin(*usable) if usable else F.lit(False)
-            term = F.coalesce(term, F.lit(False))
         predicate = predicate & term
     return predicate
 
@@ -96,7 +95,10 @@ def custom_filter(df: DataFrame, predicate: Column | Callable[[dict], bool]) ->
             clean = {k: (None if _is_missing(v) else v) for k, v in record.items()}
             try:
                 out.append(bool(predicate(clean)) is True)
-            except TypeError:
+            except Exception:
+                # A row with a null in it may be undecidable; any other error is the predicate's own.
+                if all(v is not None for v in clean.values()):
+                    raise
                 out.append(False)
         return pd.Series(out, dtype=bool)
 

@@ -1,11 +1,9 @@
 """Order statistics and sampling that scale to groups of any size.
 
-``lower_quantile`` finds an exact order statistic per group without sorting a
-large group in one task: an approximate quantile sketch (merged map-side)
-brackets the wanted rank, exact counts place the bracket, and only the rows
-inside the bracket are ranked. When no group is larger than ``exact_rows`` (one
-small aggregate tells), every group is simply ranked whole; groups whose
-bracket misses are ranked whole too.
+``lower_quantile`` finds an exact order statistic per group without sorting a group. Each
+round cuts every open group at about a hundred sketched quantiles, counts the rows in each cut,
+and keeps the cut that holds the wanted rank. Groups of any size take the same path; a group is
+done when the rank falls on a cut value itself.
 """
 
 from __future__ import annotations
@@ -13,57 +11,57 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erario.functions.joins import join_null_safe
+from erario.functions.joins import BROADCAST_LIMIT_BYTES, join_null_safe
+from erario.session import ensure_checkpoint_dir
 
-# Groups up to this many rows are ranked whole; larger ones through a bracket.
-EXACT_GROUP_ROWS = 200_000
-SKETCH_ACCURACY = 10_000
+CUTS = 100
+# Estimated bytes of a group's row in a broadcast: its keys, bounds and cut values.
+GROUP_BYTES = 200 + 24 * CUTS
 
 
-def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5,
-                   accuracy: int = SKETCH_ACCURACY,
-                   exact_rows: int = EXACT_GROUP_ROWS) -> DataFrame:
+def _by_group(rows: DataFrame, groups: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """``rows`` with their group's values; rows stay where they are unless the groups are too many to broadcast."""
+    return join_null_safe(rows, F.broadcast(groups) if count * GROUP_BYTES <= BROADCAST_LIMIT_BYTES else groups, keys)
+
+
+def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, cuts: int = CUTS) -> DataFrame:
     """Per group: ``n`` and the ``ceil(q * n)``-th smallest ``value`` (nulls left out).
 
     For q = 0.5 this is the lower median.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     rows = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    if largest <= exact_rows:
-        # Every group is small enough to rank whole in one task.
-        order = Window.partitionBy(*keys).orderBy("_v")
-        ranked = (rows.withColumn("_k", F.row_number().over(order))
-                  .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*keys))))
-        return (ranked.where(F.col("_k") == F.ceil(F.lit(q) * F.col("n")))
-                .select(*keys, F.col("n").cast("long").alias("n"), F.col("_v").alias(value)))
-    eps = 4.0 / accuracy
-    stats = (rows.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.percentile_approx("_v", [max(q - eps, 0.0), min(q + eps, 1.0)], accuracy)
-                  .alias("_b"))
-             .withColumn("_r", F.ceil(F.lit(q) * F.col("n")).cast("long"))
-             .withColumn("_lo", F.when(F.col("n") > exact_rows, F.col("_b")[0]))
-             .withColumn("_hi", F.when(F.col("n") > exact_rows, F.col("_b")[1]))
-             .drop("_b"))
-    placed = join_null_safe(rows, stats, keys)
-    below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
-    inside = F.col("_lo").isNull() | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    counts = placed.groupBy(*keys).agg(
-        F.sum(F.when(below, 1).otherwise(0)).alias("_below"),
-        F.sum(F.when(inside, 1).otherwise(0)).alias("_inside"))
-    # A bracket that does not hold the rank (sketch error) falls back to the whole group.
-    stats = (join_null_safe(stats, counts, keys)
-             .withColumn("_hit", (F.col("_below") < F.col("_r"))
-                         & (F.col("_r") <= F.col("_below") + F.col("_inside")))
-             .withColumn("_lo", F.when(F.col("_hit"), F.col("_lo")))
-             .withColumn("_hi", F.when(F.col("_hit"), F.col("_hi")))
-             .withColumn("_below", F.when(F.col("_hit"), F.col("_below")).otherwise(F.lit(0))))
-    candidates = join_null_safe(rows, stats.select(*keys, "n", "_r", "_lo", "_hi", "_below"),
-                                keys).where(inside)
-    order = Window.partitionBy(*keys).orderBy("_v")
-    ranked = candidates.withColumn("_k", F.row_number().over(order) + F.col("_below"))
-    return ranked.where(F.col("_k") == F.col("_r")).select(*keys, "n", F.col("_v").alias(value))
+    kind = rows.schema["_v"].dataType
+    empty = F.lit(None).cast(kind)
+    open_groups = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+                   .select(*keys, "n", F.ceil(F.lit(q) * F.col("n")).cast("long").alias("_r"),
+                           empty.alias("_lo"), empty.alias("_hi")).checkpoint())
+    found = None
+    while count := open_groups.count():
+        # Rows strictly between the bounds; _r is the rank still wanted among them.
+        rows = (_by_group(rows, open_groups.select(*keys, "_lo", "_hi"), keys, count)
+                .where((F.col("_lo").isNull() | (F.col("_v") > F.col("_lo")))
+                       & (F.col("_hi").isNull() | (F.col("_v") < F.col("_hi")))).drop("_lo", "_hi"))
+        shares = [i / cuts for i in range(cuts + 1)]
+        cut = rows.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_v", shares, 20 * cuts)).alias("_cuts"))
+        cut = join_null_safe(open_groups, cut, keys).checkpoint()
+        # Cut i holds the values equal to the i-th cut value (odd places) or between it and the last one (even places).
+        at = F.size(F.filter("_cuts", lambda c: c < F.col("_v")))
+        place = 2 * at + F.array_contains("_cuts", F.col("_v")).cast("int")
+        held = _by_group(rows, cut.select(*keys, "_cuts"), keys, count).groupBy(*keys, place.alias("_at")).agg(
+            F.count(F.lit(1)).alias("_n"))
+        upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_at"))
+        hit = (join_null_safe(held.withColumn("_upto", upto), cut, keys)
+               .where((F.col("_upto") >= F.col("_r")) & (F.col("_upto") - F.col("_n") < F.col("_r"))))
+        i = (F.col("_at") / 2).cast("int")
+        hit = hit.select(*keys, "n", (F.col("_r") - F.col("_upto") + F.col("_n")).alias("_r"),
+                         F.when(F.col("_at") % 2 == 1, F.get("_cuts", i)).alias("_found"),
+                         F.coalesce(F.get("_cuts", i - 1), "_lo").alias("_lo"),
+                         F.coalesce(F.get("_cuts", i), "_hi").alias("_hi")).checkpoint()
+        done = hit.where("_found IS NOT NULL").select(*keys, "n", F.col("_found").alias(value))
+        found = done if found is None else found.unionByName(done)
+        open_groups = hit.where("_found IS NULL").drop("_found")
+    return found if found is not None else open_groups.select(*keys, "n", F.col("_lo").alias(value))
 
 
 def mad_outliers(df: DataFrame, keys: list[str], value: str, min_rows: int = 20,
@@ -76,9 +74,11 @@ def mad_outliers(df: DataFrame, keys: list[str], value: str, min_rows: int = 20,
     rows = df.where(F.col(value).isNotNull())
     med = lower_quantile(rows, keys, value).where(F.col("n") >= min_rows) \
         .select(*keys, F.col(value).alias("median"))
-    dist = join_null_safe(rows, med, keys).withColumn("_dist", F.abs(F.col(value) - F.col("median")))
+    med = med.checkpoint()
+    groups = med.count()
+    dist = _by_group(rows, med, keys, groups).withColumn("_dist", F.abs(F.col(value) - F.col("median")))
     mad = lower_quantile(dist, keys, "_dist").select(*keys, F.col("_dist").alias("mad"))
-    return (join_null_safe(dist, mad, keys)
+    return (_by_group(dist, mad, keys, groups)
             .where((F.col("mad") > 0) & (F.col("_dist") > F.lit(factor) * F.col("mad")))
             .drop("_dist"))
 

@@ -24,6 +24,10 @@ from erario.sources.extracts import read_extract
 from erario.sources.store import LoadResult, TableStore
 
 
+# Windows of up to this many years are filtered by a list of their years.
+LISTED_YEARS = 100
+
+
 @dataclass(frozen=True)
 class YearWindow:
     """Inclusive window of fiscal years, matched against four-digit year text."""
@@ -46,10 +50,11 @@ class YearWindow:
         return [f"{y:04d}" for y in range(self.first, self.last + 1)]
 
     def predicate(self, column: Column) -> Column:
-        """``column`` is four-digit text within the window (null is outside)."""
-        return F.coalesce(column.rlike("^[0-9]{4}$")
-                          & (column >= F.lit(f"{self.first:04d}"))
-                          & (column <= F.lit(f"{self.last:04d}")), F.lit(False))
+        """``column`` is four-digit text within the window. Null stays null, which a filter drops."""
+        if self.last - self.first < LISTED_YEARS:
+            return column.isin(self.years)      # a plain list is pushed down to the scan
+        return (column.rlike(r"^[0-9]{4}\z") & (column >= F.lit(f"{self.first:04d}"))
+                & (column <= F.lit(f"{self.last:04d}")))
 
 
 # Every four-digit fiscal year: the window of a full-history reload.

@@ -115,7 +115,9 @@ def currency_consistency_check(movements: DataFrame) -> DataFrame:
     """Movements whose national amount disagrees with amount times exchange rate."""
     rows = movements.where(F.col("MONTO").isNotNull() & F.col("MONTO_NACI").isNotNull()
                            & F.col("TIPO_CAMBI").isNotNull())
-    converted = F.round(F.col("MONTO") * F.col("TIPO_CAMBI"), 2)
+    # These types keep all eight decimals of the product, so it is rounded only once.
+    product = F.col("MONTO").cast(T.DecimalType(19, 2)) * F.col("TIPO_CAMBI").cast(T.DecimalType(18, 6))
+    converted = F.round(product, 2)
     expected = F.when(F.col("MONEDA") == "1", F.col("MONTO").cast(T.DecimalType(38, 2))) \
         .otherwise(converted.cast(T.DecimalType(38, 2)))
     out = rows.withColumn("expected", expected)
@@ -207,7 +209,7 @@ MOVEMENT_KEY = ("ANO_EJE", "SEC_EJEC", "EXPEDIENTE", "CICLO", "FASE", "SECUENCIA
 def quarantine_reason(df: DataFrame) -> DataFrame:
     """``df`` (null tokens already null) with the first failed rule, or null."""
     key_missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in MOVEMENT_KEY])
-    bad_year = ~F.coalesce(F.col("ANO_EJE").rlike("^[0-9]{4}$"), F.lit(False))
+    bad_year = ~F.coalesce(F.col("ANO_EJE").rlike(r"^[0-9]{4}\z"), F.lit(False))
     return df.withColumn("_reason", F.when(key_missing, "key").when(bad_year, "year")
                          .when(F.col("MONTO_NACI").isNull(), "amount"))
 

@@ -90,7 +90,7 @@ def predict_generica_from_glosa(certificado_fase: DataFrame, certificado_meta: D
 def monthly_accrual(movements: DataFrame) -> DataFrame:
     """Accrued amount per unit, fiscal year and document month (current movements)."""
     return (accrued(movements, ["FECHA_DOC"]).where(F.col("FECHA_DOC").isNotNull()
-                                     & F.col("ANO_EJE").rlike("^[0-9]{4}$"))
+                                     & F.col("ANO_EJE").rlike(r"^[0-9]{4}\z"))
             .groupBy("SEC_EJEC", F.col("ANO_EJE").cast("int").alias("year"),
                      F.month("FECHA_DOC").alias("month"))
             .agg(F.coalesce(F.sum("MONTO_NACI"), F.lit(0)).cast("double").alias("amount")))

@@ -196,15 +196,15 @@ def dm_expediente(expediente_secuencia: DataFrame, expediente: DataFrame,
     only, certificate present), its classifier line, and the classifier codes.
     """
     accrued = expediente_secuencia.where((F.col("ciclo") == "G") & (F.col("fase") == "D"))
-    headers = expediente.select("ano_eje", "expediente", "sec_area").distinct()
+    headers = expediente.select("ano_eje", "expediente",
+                                F.coalesce("sec_area", F.lit(DEFAULT_AREA)).alias("area_siaf")).distinct()
     key = ["ano_eje", "sec_ejec", "expediente", "ciclo", "fase", "secuencia", "correlativo"]
-    moves = (accrued.join(headers, ["ano_eje", "expediente"], "left")
-             .select(*key, "cod_doc", "num_doc", "fecha_autorizacion", "fecha_mod",
-                     F.coalesce("sec_area", F.lit(DEFAULT_AREA)).alias("area_siaf")))
     mod_year = F.coalesce(F.year("fecha_mod"), F.col("ano_eje").try_cast("int"))
-    moves = (moves.where(mod_year == F.col("ano_eje").try_cast("int"))
-             .select(*key, "cod_doc", "num_doc", "fecha_autorizacion", "area_siaf")
-             .distinct())
+    # Both sides are distinct before they meet, so a file with very many movements can be split in the join.
+    moves = (accrued.where(mod_year == F.col("ano_eje").try_cast("int"))
+             .select(*key, "cod_doc", "num_doc", "fecha_autorizacion").distinct()
+             .join(headers, ["ano_eje", "expediente"], "left")
+             .withColumn("area_siaf", F.coalesce("area_siaf", F.lit(DEFAULT_AREA))))
     phases = (expediente_fase
               .where((F.col("fuente_financ") != EXCLUDED_SOURCE) & F.col("certificado").isNotNull())
               .select("ano_eje", "expediente", "secuencia", "certificado",

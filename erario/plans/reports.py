@@ -302,7 +302,7 @@ def late_modifications_report(movements: DataFrame) -> DataFrame:
     """Current movements last modified in another year than their fiscal year."""
     cur = current_movements(movements, [])
     mod_year = F.year("FECHA_MOD")
-    late = cur.where(F.col("FECHA_MOD").isNotNull() & F.col("ANO_EJE").rlike("^[0-9]{4}$")
+    late = cur.where(F.col("FECHA_MOD").isNotNull() & F.col("ANO_EJE").rlike(r"^[0-9]{4}\z")
                      & (mod_year != F.col("ANO_EJE").cast("int")))
     is_accrued = (F.col("CICLO") == "G") & (F.col("FASE") == "D")
     return (late.groupBy(F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"),

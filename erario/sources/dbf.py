@@ -186,7 +186,7 @@ class DbfDataSource(DataSource):
 
 def _text(raw: Column) -> Column:
     """Windows-1252 text with trailing spaces and NULs removed; blank is ''."""
-    return F.regexp_replace(decode_cp1252(raw), "[ \\x00]+$", "")
+    return F.regexp_replace(decode_cp1252(raw), "[ \\x00]+\\z", "")
 
 
 def field_type(field: DbfField) -> T.DataType:

@@ -21,13 +21,13 @@ def test_audit_matches_sql(spark, name, folder, request):
     assert_same_rows(rows_of_spark(df), rows_of_sql(duck(path), reference_sql(name)))
 
 
-def test_lower_quantile_bracket_path_is_exact(spark):
+def test_lower_quantile_is_exact_over_several_rounds(spark):
     rng = random.Random(3)
     values = [(g, rng.randint(-500, 5000)) for g in ("hot", "cold", None) for _ in range(3001)]
     values += [("tiny", 5), ("tiny", 1)]
     df = spark.createDataFrame(values, "g string, v int").repartition(5)
-    # exact_rows=100 forces the sketch bracket for the large groups.
-    got = {r.g: (r.n, r.v) for r in lower_quantile(df, ["g"], "v", exact_rows=100).collect()}
+    # Few cuts force several rounds for the large groups.
+    got = {r.g: (r.n, r.v) for r in lower_quantile(df, ["g"], "v", cuts=4).collect()}
     for g in ("hot", "cold", None, "tiny"):
         vals = sorted(v for k, v in values if k == g)
         assert got[g] == (len(vals), vals[math.ceil(len(vals) / 2) - 1])

@@ -150,3 +150,13 @@ def test_schema_drift_report_on_extracts(spark, sf_dir):
         missing = [f for (t, f), (s, _) in report.items() if t == spec.target and s != "ok"
                    and s != "extra"]
         assert missing == []
+
+
+def test_year_window_is_pushed_down_and_exact(spark, tmp_path):
+    from erario.plans.ingest import ALL_YEARS, YearWindow
+    spark.createDataFrame([("2024",), ("2024\n",), ("024",), (None,), ("2019",)], "y string").write.parquet(f"{tmp_path}/y")
+    df = spark.read.parquet(f"{tmp_path}/y")
+    window = df.where(YearWindow(2023, 2025).predicate(df.y))
+    assert [r.y for r in window.collect()] == ["2024"]
+    assert "In(y, [2023,2024,2025])" in window._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.y for r in df.where(ALL_YEARS.predicate(df.y)).collect()) == ["2019", "2024"]
