@@ -21,8 +21,16 @@ def definition():
 def test_word_by_word_ids_are_the_tokenizers(definition):
     plain, words = Tokenizer.from_str(definition), WordEncoder(definition)
     for text in ("", "  two  gaps ", "It's É́ á ́b ΑΣ Σ İstanbul\n\nline\tTab x\r\ny", "<|endoftext|> <|ENDOFTEXT|>",
-                 "A<|startoftext|>B", "don'T we'LL 123 $$$", "漢字 かな 🎉 !", prose(3)):
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+                 "A<|startoftext|>B", "a\x01b", "tab\vfeed\fend", "end. end, end., 3, É. é, ... .. .", "don'T we'LL 123 $$$", "漢字 かな 🎉 !", prose(3)):
+        assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_other_vocabularies_encode_whole_texts():
+    with open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    text = "It's  two words.\n" + prose(3)
+    words = WordEncoder(definition)
+    assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
 
 
 def full(lengths, capacity):
