@@ -151,6 +151,12 @@ def hechos_institucional_consolidados(spark: SparkSession, extracts_dir: str,
     return _publish(spark, "hechos_institucional_consolidados", df, store_root)
 
 
+def hechos_pim(spark: SparkSession, extracts_dir: str, store_root: str | None = None) -> DataFrame:
+    """Build and replace the budget fact from the institution's budget view."""
+    df = marts.hechos_pim(*(catalog(spark, extracts_dir, name) for name in ("vw_pim", "area", "clasificador", "fuente")))
+    return _publish(spark, "hechos_pim", df, store_root)
+
+
 def dm_certificado(spark: SparkSession, extracts_dir: str, window: YearWindow = ALL_YEARS,
                    store_root: str | None = None) -> DataFrame:
     """Build and replace the certificate-line mart (goal columns when goal tables exist)."""
