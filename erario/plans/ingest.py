@@ -93,7 +93,7 @@ def stage(raw: DataFrame, spec: IngestSpec, window: YearWindow) -> DataFrame:
     """The staging rows of one extract: filter raw, project, normalise, cast."""
     predicate = window_predicate(spec, raw.schema, window)
     present = {f.name for f in raw.schema.fields}
-    target = staging_schema(spec)
+    target = staging_schema(spec, raw.schema)
     projected = raw.where(predicate).select(*[
         (F.col(spec.source_field(f.name)) if spec.source_field(f.name) in present
          else F.lit(None).cast(f.dataType)).alias(f.name)
@@ -112,10 +112,11 @@ class IngestReport:
 
 def ingest_extract(spark: SparkSession, extracts_dir: str, store: TableStore,
                    spec: IngestSpec, window: YearWindow,
-                   partition_by_year: bool = True, strict: bool = False) -> IngestReport:
-    """Load one extract into its staging table, replacing all of its rows.
+                   partition_by_year: bool = True, strict: bool = False,
+                   append: bool = False) -> IngestReport:
+    """Load one extract into its staging table, replacing all of its rows or adding to them.
 
-    With ``strict``, an extract lacking a field its spec reads, or holding it
+    The table's version keeps the report: rows, seconds, and the columns loaded as null. With ``strict``, an extract lacking a field its spec reads, or holding it
     with another type, fails before anything is written.
     """
     start = time.time()
@@ -124,10 +125,12 @@ def ingest_extract(spark: SparkSession, extracts_dir: str, store: TableStore,
         from erario.plans.integrity import check_schema
         check_schema(spec, raw.schema)
     staged = stage(raw, spec, window)
-    result: LoadResult = store.replace(
-        spec.target, staged, partition_by=["ano_eje"] if partition_by_year else None)
-    return IngestReport(spec.target, result.rows, len(missing_columns(spec, raw.schema)),
-                        time.time() - start)
+    absent = missing_columns(spec, raw.schema)
+    load = store.append if append else store.replace
+    result: LoadResult = load(
+        spec.target, staged, partition_by=["ano_eje"] if partition_by_year and "ano_eje" in spec.columns else None,
+        meta={"null_columns": absent})
+    return IngestReport(spec.target, result.rows, len(absent), time.time() - start)
 
 
 INGEST_REPORT_SCHEMA = T.StructType([
@@ -141,7 +144,7 @@ INGEST_REPORT_SCHEMA = T.StructType([
 def ingest_all(spark: SparkSession, extracts_dir: str, store: TableStore,
                window: YearWindow, specs: tuple[IngestSpec, ...] = SPECS,
                skip_finished: set[str] | None = None,
-               on_finished=None) -> list[IngestReport]:
+               on_finished=None, append: bool = False) -> list[IngestReport]:
     """Run every spec in order under one year window.
 
     A failing extract raises (its staging table keeps its previous version);
@@ -152,7 +155,7 @@ def ingest_all(spark: SparkSession, extracts_dir: str, store: TableStore,
     for spec in specs:
         if skip_finished and spec.target in skip_finished:
             continue
-        report = ingest_extract(spark, extracts_dir, store, spec, window)
+        report = ingest_extract(spark, extracts_dir, store, spec, window, append=append)
         reports.append(report)
         if on_finished is not None:
             on_finished(report)

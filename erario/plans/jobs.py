@@ -22,6 +22,7 @@ from erario.operators import filters
 from erario.operators.versions import current_movements, merge_latest
 from erario.plans import audits, hierarchies, integrity, learning, marts, pipeline, reports
 from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, reports_frame, stage
+from erario.plans.spec_files import read_specs
 from erario.plans.specs import SPEC_BY_KEY
 from erario.session import work_folder
 from erario.sources import loads
@@ -540,3 +541,44 @@ def uncertified_accrual_by_unit(spark: SparkSession, extracts_dir: str) -> DataF
     """Accrued spending without a budget certificate per year and unit."""
     return reports.uncertified_accrual_by_unit(*_raw(spark, extracts_dir, "expediente_secuencia",
                                                      "expediente_fase"))
+
+
+def budget_execution_by_source(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Opening, modified, certified and accrued budget per fiscal year and funding source."""
+    return reports.budget_execution_by_source(*_raw(
+        spark, extracts_dir, "vw_pim", "fuente", "certificado_secuencia", "certificado_fase", "expediente_secuencia",
+        "expediente_fase"))
+
+
+def split_purchase_candidates(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Small commitments to one supplier that together pass the purchase limit within a month."""
+    return reports.split_purchase_candidates(read_extract(spark, extracts_dir, "expediente_fase"))
+
+
+def budget_execution_cube(spark: SparkSession, extracts_dir: str, window: YearWindow = ALL_YEARS,
+                          store_root: str | None = None) -> DataFrame:
+    """Rebuild the budget, certificate and spending marts, then total them by every choice of dimensions."""
+    return marts.budget_execution_cube(
+        hechos_pim(spark, extracts_dir, store_root), dm_certificado(spark, extracts_dir, window, store_root),
+        dm_expediente(spark, extracts_dir, window, store_root), catalog(spark, extracts_dir, "clasificador"))
+
+
+def mart_key_coverage(spark: SparkSession, extracts_dir: str, window: YearWindow = ALL_YEARS,
+                      store_root: str | None = None) -> DataFrame:
+    """Rebuild every mart, then report what joins with the dimension marts would lose or double."""
+    return marts.mart_key_coverage({
+        "dm_area": dm_area(spark, extracts_dir, store_root=store_root),
+        "dm_fuente": dm_fuente(spark, extracts_dir, store_root),
+        "dm_generica": dm_generica(spark, extracts_dir, store_root),
+        "hechos_institucional_consolidados": hechos_institucional_consolidados(spark, extracts_dir, window, store_root),
+        "dm_certificado": dm_certificado(spark, extracts_dir, window, store_root),
+        "dm_expediente": dm_expediente(spark, extracts_dir, window, store_root),
+        "hechos_pim": hechos_pim(spark, extracts_dir, store_root)})
+
+
+def ingest_from_specs(spark: SparkSession, extracts_dir: str, spec_file: str, window: YearWindow | None = None,
+                      store_root: str | None = None) -> DataFrame:
+    """Load the tables that a spec file describes; one report row per table."""
+    store = open_store(spark, store_root, "staging")
+    specs, append = read_specs(spark, spec_file)
+    return reports_frame(spark, pipeline.run_ingest(spark, extracts_dir, store, window or ALL_YEARS, specs=specs, append=append))

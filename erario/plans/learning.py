@@ -7,9 +7,9 @@ estimators, which fit from partitioned data without collecting it.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler,
+from pyspark.ml.feature import (HashingTF, IndexToString, RegexTokenizer, StandardScaler,
                                 StringIndexer, VectorAssembler)
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ from erario.session import ensure_checkpoint_dir
 CERT_PHASE = ["ANO_EJE", "SEC_EJEC", "CERTIFICAD", "SECUENCIA"]
 # Held-out phases: certificates whose number ends in one of these digits.
 HELD_OUT_DIGITS = ("0", "1")
-HASHED_FEATURES = 1 << 18
+HASHED_FEATURES = 1 << 14
+# Weight of the lasso penalty: words that say little about the generica get no weight at all.
+PENALTY = 0.05
 
 
 def phase_labels(certificado_fase: DataFrame, certificado_meta: DataFrame,
@@ -42,49 +44,33 @@ def phase_labels(certificado_fase: DataFrame, certificado_meta: DataFrame,
 
 def _text_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep"),
+        StringIndexer(inputCol="label", outputCol="y"),
         RegexTokenizer(inputCol="glosa", outputCol="words", pattern="(?U)\\W+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=HASHED_FEATURES),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=1.0),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
+                           regParam=PENALTY, elasticNetParam=1.0, maxIter=30),
     ])
 
 
 def predict_generica_from_glosa(certificado_fase: DataFrame, certificado_meta: DataFrame,
-                                clasificador: DataFrame, validation_share: float = 0.2,
-                                seed: int = 5) -> DataFrame:
+                                clasificador: DataFrame) -> DataFrame:
     """Train a text classifier on labelled phases and predict the held-out ones.
 
-    Words of the description are hashed into term frequencies weighted by IDF
-    and fed to a multinomial naive Bayes model. A slice of the training phases
-    is kept aside first: if the model does not beat always answering the most
-    frequent training label there, that label is the prediction instead, so
-    the result is never worse than the baseline on text that carries no signal.
+    Words of the description are hashed to features of a multinomial logistic regression. Its
+    intercepts carry the classes' shares and the penalty drops words without signal, so
+    descriptions that say nothing get the most frequent generica.
     """
     ensure_checkpoint_dir(certificado_fase.sparkSession)
     labelled = (phase_labels(certificado_fase, certificado_meta, clasificador)
                 .where(F.col("label").isNotNull()).checkpoint())
     held = F.substring(F.col("CERTIFICAD"), -1, 1).isin(*HELD_OUT_DIGITS)
-    train, test = labelled.where(~held), labelled.where(held)
-    majority = (train.groupBy("label").count()
-                .orderBy(F.col("count").desc(), F.col("label").asc()).first()["label"])
-    pick = F.xxhash64(F.lit(seed), *CERT_PHASE).cast("double") / float(2 ** 63)
-    fit_rows, check_rows = train.where(F.abs(pick) >= validation_share), \
-        train.where(F.abs(pick) < validation_share)
-    trial = _text_pipeline().fit(fit_rows)
-    checked = trial.transform(check_rows)
-    model_acc = float(checked.agg(F.avg((F.col("prediction") == F.col("y")).cast("double")))
-                      .first()[0] or 0.0)
-    base_acc = float(check_rows.agg(F.avg((F.col("label") == majority).cast("double")))
-                     .first()[0] or 0.0)
-    keys = [F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"),
-            F.col("CERTIFICAD").alias("certificado"), F.col("SECUENCIA").alias("secuencia")]
-    if model_acc <= base_acc:
-        return test.select(*keys, F.lit(majority).alias("predicted"))
-    model = _text_pipeline().fit(train)
-    back = IndexToString(inputCol="prediction", outputCol="predicted",
-                         labels=model.stages[0].labels)
-    return back.transform(model.transform(test)).select(*keys, "predicted")
+    model = _text_pipeline().fit(labelled.where(~held))
+    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
+    # The held-out labels are left out: one that training never saw has no index.
+    test = labelled.where(held).drop("label")
+    return back.transform(model.transform(test)).select(
+        F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"),
+        F.col("CERTIFICAD").alias("certificado"), F.col("SECUENCIA").alias("secuencia"), "predicted")
 
 
 def monthly_accrual(movements: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ out when goal tables are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -258,3 +260,69 @@ def execution_by_area(fact_certified: DataFrame, accrued_lines: DataFrame) -> Da
     return (certified.join(spent, ["ano_eje", "area"], "full")
             .select("ano_eje", "area", F.col("certified").cast(T.DecimalType(29, 2)).alias("certified"),
                     F.col("accrued").cast(T.DecimalType(29, 2)).alias("accrued"), rate.alias("rate")))
+
+
+def budget_execution_cube(pim: DataFrame, certified: DataFrame, accrued: DataFrame,
+                          clasificador: DataFrame) -> DataFrame:
+    """Modified, certified and accrued budget per year with every subtotal by area, source and generica.
+
+    Takes the budget, certificate-line and accrued-line marts. ``level`` is 4 where area is kept, plus 2 for source, plus 1
+    for generica. Each fact is summed to its finest level first, so the subtotals expand a small table.
+    """
+    def fact(mart: DataFrame, year: Column, area: str, source: str, generica: str, amount: str, name: str) -> DataFrame:
+        return (mart.groupBy(year.cast("string").alias("ano_eje"), F.coalesce(area, F.lit(DEFAULT_AREA)).alias("area"),
+                             F.trim(source).alias("fuente"), F.col(generica).alias("generica"))
+                .agg(F.sum(amount).alias(name)))
+
+    codes = broadcast_if_small(clasificador.select(F.col("id_clasificador").alias("id_generica"),
+                                                   F.substring("cod_clasif", 1, 2).alias("prefix")))
+    rows = (fact(pim.join(codes, "id_generica", "left"), F.col("id_periodo_pla"), "cod_siaf_area", "fuente_siaf", "prefix",
+                 "monto_pim", "pim")
+            .unionByName(fact(certified, F.col("ano_eje"), "cod_siaf_area", "siaf_id_fuente", "generica",
+                              "monto_clasificador", "certified"), allowMissingColumns=True)
+            .unionByName(fact(accrued, F.col("ano_eje"), "area_siaf", "fuente_siaf", "generica",
+                              "monto_nacional", "accrued"), allowMissingColumns=True))
+    dimensions = ["area", "fuente", "generica"]
+    kept = [["ano_eje", *(d for k, d in enumerate(dimensions) if level >> (2 - k) & 1)] for level in range(8)]
+    dropped = [F.grouping(d).cast("int") for d in dimensions]
+    return (rows.groupingSets(kept, "ano_eje", *dimensions)
+            .agg((F.lit(7) - dropped[0] * 4 - dropped[1] * 2 - dropped[2]).cast("int").alias("level"),
+                 *[F.sum(c).cast(T.DecimalType(29, 2)).alias(c) for c in ("pim", "certified", "accrued")])
+            .select("ano_eje", "level", *dimensions, "pim", "certified", "accrued"))
+
+
+# Columns of the fact marts that reports match with a column of a dimension mart.
+MART_KEYS = (
+    ("hechos_institucional_consolidados", "cod_siaf_area", "dm_area", "cod_siaf_area"),
+    ("dm_certificado", "cod_siaf_area", "dm_area", "cod_siaf_area"),
+    ("dm_certificado", "siaf_id_fuente", "dm_fuente", "fuente_siaf"),
+    ("dm_certificado", "generica", "dm_generica", "cod_generica"),
+    ("dm_expediente", "area_siaf", "dm_area", "cod_siaf_area"),
+    ("dm_expediente", "fuente_siaf", "dm_fuente", "fuente_siaf"),
+    ("dm_expediente", "generica", "dm_generica", "cod_generica"),
+    ("hechos_pim", "fuente_siaf", "dm_fuente", "fuente_siaf"),
+    ("hechos_pim", "id_generica", "dm_generica", "id_generica"),
+    ("hechos_pim", "id_area", "dm_area", "id_area"),
+)
+MART_AMOUNTS = {"hechos_institucional_consolidados": "monto", "dm_certificado": "monto_clasificador",
+                "dm_expediente": "monto_nacional", "hechos_pim": "monto_pim"}
+
+
+def mart_key_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many fact rows, and how much money, a join with a dimension mart would lose or double.
+
+    ``tables`` holds the marts by name. Facts are summed per key value before they meet the dimension.
+    """
+    report = None
+    for mart, field, dimension, column in MART_KEYS:
+        facts = tables[mart].groupBy(F.col(field).alias("value")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(MART_AMOUNTS[mart]).alias("monto"))
+        found = tables[dimension].groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("matches"))
+        lost = F.col("matches").isNull()
+        part = facts.join(found, "value", "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.when(lost, F.col("n"))), F.lit(0)).alias("lost"),
+            F.coalesce(F.sum(F.when(F.col("matches") > 1, F.col("n"))), F.lit(0)).alias("doubled"),
+            F.sum(F.when(lost, F.col("monto"))).cast("decimal(38,2)").alias("monto_lost")) \
+            .select(F.lit(mart).alias("mart"), F.lit(field).alias("field"), "*")
+        report = part if report is None else report.union(part)
+    return report

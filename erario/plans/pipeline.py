@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.plans import marts
@@ -44,23 +45,46 @@ class RunLog:
                 out[name[len(stage) + 2:-5]] = json.loads(self.store._read_text(status.getPath()))
         return out
 
+    def bind(self, window: YearWindow) -> None:
+        """Tie the run to its year window; a restart with another window is refused."""
+        text = f"{window.first:04d}-{window.last:04d}"
+        path = self.store._path("_runs", self.run_id, "window.txt")
+        if not self.store._create_exclusive(path, text) and (first := self.store._read_text(path)) != text:
+            raise ValueError(f"run {self.run_id!r} loads the years {first}, not {text}")
+
     def mark(self, stage: str, table: str, info: dict) -> None:
         self.store._create_exclusive(self._marker(stage, table), json.dumps(info))
 
 
 def run_ingest(spark: SparkSession, extracts_dir: str, store: TableStore, window: YearWindow,
-               run_id: str | None = None, specs=SPECS) -> list[IngestReport]:
-    """Ingest all extracts in order; with ``run_id``, skip those already finished."""
+               run_id: str | None = None, specs=SPECS, append: bool = False) -> list[IngestReport]:
+    """Ingest all extracts in order; with ``run_id``, skip those already finished.
+
+    With ``append``, the window's rows are added to what the staging tables hold.
+    """
     if run_id is None:
-        return ingest_all(spark, extracts_dir, store, window, specs)
+        return ingest_all(spark, extracts_dir, store, window, specs, append=append)
     log = RunLog(store, run_id)
+    log.bind(window)
     done = log.finished("ingest")
     ingest_all(spark, extracts_dir, store, window, specs, skip_finished=set(done),
-               on_finished=lambda r: log.mark("ingest", r.table, r.__dict__))
+               on_finished=lambda r: log.mark("ingest", r.table, r.__dict__), append=append)
     done = log.finished("ingest")
     return [IngestReport(**done[s.target]) for s in specs]
 
 
+def staging_totals(store: TableStore, specs=SPECS) -> DataFrame:
+    """Rows and amount per staging table and fiscal year; a table without amounts has null."""
+    totals = None
+    for spec in specs:
+        rows = store.read(spec.target)
+        amount = F.col("monto_nacional") if "monto_nacional" in rows.columns else F.lit(None)
+        part = rows.groupBy(F.lit(spec.target).alias("table"), "ano_eje").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(amount.cast("decimal(19,2)")).cast("decimal(29,2)").alias("monto"))
+        totals = part if totals is None else totals.unionByName(part)
+    return totals
+
+
 @dataclass(frozen=True)
 class MartReport:
     table: str

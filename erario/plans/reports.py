@@ -369,3 +369,55 @@ def uncertified_accrual_by_unit(movements: DataFrame, expediente_fase: DataFrame
     return (per_phase.join(certified, PHASE_KEY, "left_anti")
             .groupBy(F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"))
             .agg(F.sum("n").cast("long").alias("movements"), F.sum("s").cast(MONEY).alias("monto")))
+
+
+def budget_execution_by_source(vw_pim: DataFrame, fuente: DataFrame, certificado_secuencia: DataFrame,
+                               certificado_fase: DataFrame, movements: DataFrame,
+                               expediente_fase: DataFrame) -> DataFrame:
+    """Opening, modified, certified and accrued budget per fiscal year and funding source.
+
+    Source codes are compared without outer spaces, and a missing code is a group of its own. A movement counts
+    once under each source of its phases. Movements are summed per phase before they meet the phases' codes.
+    """
+    def code(column: str):
+        return null_if_token(F.trim(column)).alias("fuente")
+
+    def per_source(sums: DataFrame, phases: DataFrame, key: list[str], name: str) -> DataFrame:
+        codes = phases.select(*key, code("FUENTE_FIN")).distinct()
+        return sums.join(codes, key, "left").select(F.col("ANO_EJE").alias("ano_eje"), "fuente", F.col("s").alias(name))
+
+    budget = (vw_pim.groupBy("id_periodo_pla", "id_fuente").agg(F.sum("monto_pia").alias("pia"), F.sum("monto_pim").alias("pim"))
+              .join(broadcast_if_small(fuente.select("id_fuente", code("siaf_codigo"))), "id_fuente", "left")
+              .select(F.col("id_periodo_pla").cast("string").alias("ano_eje"), "fuente", "pia", "pim"))
+    certified = (certificado_secuencia.where(F.col("COD_DOC").isin(*CERTIFIED_DOC_CODES))
+                 .groupBy(*CERT_PHASE_KEY).agg(F.sum("MONTO_NACI").alias("s")))
+    spent = accrued(movements, []).groupBy(*PHASE_KEY).agg(F.sum("MONTO_NACI").alias("s"))
+    rows = (budget.unionByName(per_source(certified, certificado_fase, CERT_PHASE_KEY, "certified"), allowMissingColumns=True)
+            .unionByName(per_source(spent, expediente_fase, PHASE_KEY, "accrued"), allowMissingColumns=True))
+    totals = rows.groupBy("ano_eje", "fuente").agg(
+        *[F.sum(c).cast(MONEY).alias(c) for c in ("pia", "pim", "certified", "accrued")])
+    rate = F.when(F.col("pim") != 0, F.col("accrued").cast("double") / F.col("pim").cast("double"))
+    return totals.withColumn("rate", rate)
+
+
+def split_purchase_candidates(expediente_fase: DataFrame, limit: str = "40000.00", days: int = 30) -> DataFrame:
+    """Small commitments to one supplier that together pass the purchase limit within ``days``.
+
+    Commitments are first summed per unit, supplier and day. The window then runs over days, so a supplier with
+    very many commitments never has them sorted in one task.
+    """
+    amount = F.col("MONTO_NACI")
+    most = F.lit(limit).cast("decimal(19,2)")
+    small = distinct_rows(
+        expediente_fase.where((F.col("CICLO") == "G") & (F.col("FASE") == "C") & (amount > 0) & (amount <= most)
+                              & F.col("MEJOR_FECH").isNotNull() & null_if_token("RUC").isNotNull()),
+        ["ANO_EJE", "SEC_EJEC", "EXPEDIENTE", "SECUENCIA", "RUC", "MEJOR_FECH", "MONTO_NACI"])
+    key = ["SEC_EJEC", "RUC", "MEJOR_FECH"]
+    daily = small.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.sum("MONTO_NACI").alias("s"))
+    window = Window.partitionBy("SEC_EJEC", "RUC").orderBy(F.unix_date("MEJOR_FECH")).rangeBetween(-days, 0)
+    passed = (daily.select(*key, F.sum("n").over(window).alias("purchases"), F.sum("s").over(window).cast(MONEY).alias("total"))
+              .where(F.col("total") > most))
+    return small.join(passed, key).select(
+        F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"), F.col("EXPEDIENTE").alias("expediente"),
+        F.col("SECUENCIA").alias("secuencia"), F.col("RUC").alias("ruc"), F.col("MEJOR_FECH").alias("fecha"),
+        F.col("MONTO_NACI").alias("monto"), "purchases", "total")

@@ -27,6 +27,7 @@ class IngestSpec:
     columns: tuple[str, ...]
     field_map: dict[str, str] = field(default_factory=dict)
     filters: dict | None = None
+    source_types: bool = False      # columns take their raw field's type instead of the staging layout's
 
     def source_field(self, column: str) -> str:
         return self.field_map.get(column, column.upper())
@@ -180,5 +181,9 @@ SPECS: tuple[IngestSpec, ...] = (
 SPEC_BY_KEY = {spec.key: spec for spec in SPECS}
 
 
-def staging_schema(spec: IngestSpec) -> T.StructType:
+def staging_schema(spec: IngestSpec, raw: T.StructType | None = None) -> T.StructType:
+    """Columns of the staging table; ``raw`` is the extract's schema, needed where its types are taken over."""
+    if spec.source_types:
+        found = {f.name: f.dataType for f in raw.fields}
+        return T.StructType([T.StructField(c, found.get(spec.source_field(c), T.StringType())) for c in spec.columns])
     return T.StructType([T.StructField(c, staging_type(c), True) for c in spec.columns])

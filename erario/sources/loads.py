@@ -3,21 +3,23 @@
 * ``load_by_name``: align a DataFrame to a fixed target schema by column name,
   casting to the target types under ANSI rules (a bad value fails the load) and
   filling absent columns with their defaults.
-* ``query_to_table``: run Spark SQL, turn null tokens into null, replace a table.
-* ``write_bulk_csv`` / ``read_bulk_csv``: the bulk-load CSV dialect (UTF-8,
-  header, LF, ``\\N`` for null, doubled quotes, outer spaces kept).
+* ``query_to_table``: run Spark SQL, filter and remap its rows, replace a table or append to it.
+* ``write_bulk_csv`` / ``read_bulk_csv``: the bulk-load CSV dialect, without loss.
 * ``jdbc_load``: truncate-and-insert into an existing database table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.csv as pa_csv
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erario.functions.nulls import normalize_nulls
+from erario.operators.filters import custom_filter, filter_and_remap
+from erario.session import ship_package
 from erario.sources.store import LoadResult, TableStore
 
 MONEY = T.DecimalType(29, 2)
@@ -43,45 +45,77 @@ def load_by_name(df: DataFrame, target: T.StructType,
     return df.select(*cols)
 
 
-def query_to_table(spark: SparkSession, store: TableStore, target: str, query: str) -> LoadResult:
-    """Run ``query``, null its text tokens, and replace ``target`` with the result.
+def query_to_table(spark: SparkSession, store: TableStore, target: str, query: str,
+                   predicate: Column | Callable[[dict], bool] | None = None,
+                   field_map: Mapping[str, str] | None = None, append: bool = False) -> LoadResult:
+    """Run ``query`` and replace ``target`` with its rows, or append them.
 
-    The query may read the target's current version: the new rows go to a new
-    folder and are published only after they are complete.
+    The query may read the target's current rows under the target's name, unless the session
+    has a table or view of that name. ``predicate`` sees the query's own values; then
+    ``field_map`` fills columns from others; then null tokens in text become null. The new
+    rows are published only after all of them are written, so a failure keeps the old ones.
     """
-    return store.replace(target, normalize_nulls(spark.sql(query)))
-
-
-# Options of the bulk-load CSV dialect. Quotes are escaped by doubling them and
-# outer spaces are kept; empty text is written as "" and null as \N.
-BULK_CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "\\N",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+    own_view = store.exists(target) and not spark.catalog.tableExists(target)
+    if own_view:
+        store.read(target).createOrReplaceTempView(target)
+    try:
+        rows = spark.sql(query)
+        if predicate is not None:
+            rows = custom_filter(rows, predicate)
+        rows = filter_and_remap(rows, field_map=field_map)
+        return store.append(target, rows) if append else store.replace(target, rows)
+    finally:
+        if own_view:
+            spark.catalog.dropTempView(target)
+
+
+NULL_MARK = "\\N"
 
 
 def write_bulk_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of bulk-load CSV files, one per partition."""
-    df.write.mode("errorifexists").options(**BULK_CSV_OPTIONS).csv(path)
+    """Write ``df`` as a folder of bulk-load CSV files, each with a header line.
+
+    UTF-8, line feeds, commas; null is a bare ``\\N`` and empty text an empty field. Fields that hold a comma, a
+    quote, a line break or the text ``\\N`` itself are quoted, with inner quotes doubled.
+    """
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return (F.when(text.isNull(), NULL_MARK)
+                .when(text.rlike('[,"\\r\\n]') | (text == NULL_MARK), quoted).otherwise(text))
+
+    line = F.concat_ws(",", *[field(F.col(f"`{c}`").cast("string")) for c in df.columns])
+    header = F.concat_ws(",", *[field(F.lit(c)) for c in df.columns])
+    # The lower 33 bits of this id count the rows of a partition, and each partition becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    (df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("value"))
+     .write.mode("errorifexists").option("lineSep", "\n").text(path))
 
 
 def read_bulk_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read bulk-load CSV files back with the table's own schema.
+    """Read bulk-load CSV files back with the table's own schema, one file per task.
 
-    ``multiLine`` lets quoted values hold line breaks; each file is then read
-    by one task, so parallelism comes from the number of files written.
+    Spark's own CSV reader takes a quoted ``\\N`` for null too, so the files are parsed with Arrow.
     """
-    return (spark.read.options(**BULK_CSV_OPTIONS).option("multiLine", "true")
-            .option("mode", "FAILFAST").schema(schema).csv(path))
+    names = schema.fieldNames()
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                data = content.as_buffer()
+                if data.size:
+                    yield from pa_csv.read_csv(
+                        pa.BufferReader(data),
+                        read_options=pa_csv.ReadOptions(use_threads=False, block_size=data.size),
+                        parse_options=pa_csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False),
+                        convert_options=pa_csv.ConvertOptions(
+                            column_types={n: pa.string() for n in names}, include_columns=names, null_values=[NULL_MARK],
+                            strings_can_be_null=True, quoted_strings_can_be_null=False)).to_batches(10_000)
+
+    ship_package()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    return (files.select("content").mapInArrow(parse, text_schema)
+            .select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields]))
 
 
 def jdbc_load(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
