@@ -2,9 +2,9 @@
 
 Rows may arrive in any order and batch split, older versions after newer ones,
 and exact repeats. Results are kept in tables of a :class:`TableStore`; every
-micro-batch publishes a new version that records the batch id it includes, so
-a batch replayed after a restart is recognised and skipped, and the streaming
-checkpoint (in the shared folder) resumes the source and the state.
+micro-batch publishes a new version that records the last batch of each streaming
+checkpoint it includes, so a batch replayed after a restart is recognised and skipped. The
+checkpoint (in the shared folder) resumes the source and the state, which is kept on disk.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from erario.functions.joins import row_digest
@@ -92,9 +93,31 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def _apply_deltas(store: TableStore, table: str):
+# Keeps streaming state on the executors' disks instead of in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process all files available now; the session's own state store setting comes back afterwards."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()
+
+
+def _included(store: TableStore, table: str) -> dict[str, int]:
+    """Last batch in the table, per streaming checkpoint; batches are numbered anew for each checkpoint."""
+    return store.meta(table).get("batches", {})
+
+
+def _apply_deltas(store: TableStore, table: str, checkpoint: str):
     def merge(deltas: DataFrame, batch_id: int) -> None:
-        if store.exists(table) and store.meta(table).get("batch", -1) >= batch_id:
+        done = _included(store, table)
+        if done.get(checkpoint, -1) >= batch_id:
             return                                   # replay of a batch already included
         spark = deltas.sparkSession
         old = store.read(table) if store.exists(table) else spark.createDataFrame([], TOTALS_SCHEMA)
@@ -110,7 +133,7 @@ def _apply_deltas(store: TableStore, table: str):
                           .alias("valued"),
                           (F.coalesce("movements", zero) + F.coalesce("dc", zero)).cast("long")
                           .alias("movements")))
-        store.replace(table, merged, meta={"batch": batch_id})
+        store.replace(table, merged, meta={"batches": {**done, checkpoint: batch_id}})
     return merge
 
 
@@ -129,11 +152,8 @@ def run_accrual_totals(spark: SparkSession, source_dir: str, schema: T.StructTyp
         *MOVEMENT_KEY, *VERSION_ORDER)
     deltas = rows.groupBy(*MOVEMENT_KEY).applyInPandasWithState(
         latest_version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    query = (deltas.writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_apply_deltas(store, table))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(spark, deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+         .foreachBatch(_apply_deltas(store, table, checkpoint)))
 
 
 def accrual_totals(store: TableStore, table: str = "accrual_totals") -> DataFrame:
@@ -163,14 +183,12 @@ def run_daily_intake(spark: SparkSession, source_dir: str, schema: T.StructType,
               .agg(F.count(F.lit(1)).alias("rows"), F.sum("MONTO_NACI").alias("monto")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(table) and store.meta(table).get("batch", -1) >= batch_id:
+        done = _included(store, table)
+        if done.get(checkpoint, -1) >= batch_id:
             return
         store.replace(table, batch.select("fecha_ing", "sec_ejec",
                                           F.col("rows").cast("long").alias("rows"),
                                           F.col("monto").cast(MONEY).alias("monto")),
-                      meta={"batch": batch_id})
+                      meta={"batches": {**done, checkpoint: batch_id}})
 
-    query = (totals.writeStream.outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(publish).trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run(spark, totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish))
