@@ -120,7 +120,8 @@ def ingest_extract(spark: SparkSession, extracts_dir: str, store: TableStore,
     with another type, fails before anything is written.
     """
     start = time.time()
-    raw = read_extract(spark, extracts_dir, spec.source)
+    needed = {spec.source_field(c) for c in spec.columns} | set(spec.filters or {})
+    raw = read_extract(spark, extracts_dir, spec.source, needed)
     if strict:
         from erario.plans.integrity import check_schema
         check_schema(spec, raw.schema)

@@ -13,6 +13,8 @@ through today's year, is ``year_window()``; pass it, or any ``YearWindow``, as
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -357,6 +359,25 @@ def nightly_run(spark: SparkSession, extracts_dir: str, window: YearWindow | Non
     return spark.createDataFrame(rows, pipeline.NIGHTLY_SCHEMA)
 
 
+# The money column of each table that a daily run writes; the other staging tables hold monto_nacional or none.
+MONEY_COLUMNS = {"hechos_institucional_consolidados": "monto", "dm_certificado": "monto_clasificador", "hechos_pim": "monto_pim"}
+
+
+def nightly_totals(spark: SparkSession, extracts_dir: str, window: YearWindow | None = None,
+                   store_root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """The daily run, reported as rows and money per table written; tables without money have null."""
+    store = open_store(spark, store_root, "warehouse")
+    written = pipeline.nightly(spark, extracts_dir, store, window or ALL_YEARS, run_id=run_id)
+    totals = []
+    for stage_name, table, rows in written:
+        content = store.read(table)
+        money = MONEY_COLUMNS.get(table, "monto_nacional")
+        total = F.sum(money) if money in content.columns else F.lit(None)
+        totals.append(content.agg(F.lit(stage_name).alias("stage"), F.lit(table).alias("table"),
+                                  F.lit(rows).cast("long").alias("rows"), total.cast("decimal(38,2)").alias("monto")))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def year_partitioned_write(spark: SparkSession, extracts_dir: str,
                            store_root: str | None = None) -> DataFrame:
     """Stage spending movements as one folder per fiscal year; rows and amount per year."""

@@ -1,13 +1,15 @@
-"""dBASE (DBF) files as a Spark data source, split into record ranges.
+"""dBASE and Visual FoxPro (DBF) files as a Spark data source, split into record ranges.
 
 The driver reads only the file header (record count, header and record
 length, field descriptors). Each input partition covers a range of records at
 ``header_length + i * record_length`` and is read independently by an
 executor, which cuts the records into one fixed-width binary column per field
 with NumPy and hands Spark Arrow batches. Decoding (Windows-1252 text, numbers,
-dates, logicals) then happens in Spark column expressions, so Catalyst prunes
-fields a query does not use and the per-value work stays in the JVM. Memo
-fields are resolved on the executor from the ``.dbt`` file next to the table.
+dates, logicals) then happens in Spark column expressions, so the per-value work
+stays in the JVM. FoxPro's binary numbers and times are read by NumPy. Memo
+fields are resolved on the executor from the ``.dbt`` or ``.fpt`` file next to the table.
+Only the fields asked for are cut out; a missing memo file or an unknown field type is an
+error only when such a field is among them.
 
 Deleted records (flag ``*``) are skipped, and so is a record slot holding the
 end-of-file mark ``0x1A``: the header's record count is trusted, which keeps the
@@ -18,10 +20,12 @@ an error.
 from __future__ import annotations
 
 import struct
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +37,11 @@ DELETED = ord("*")
 END_OF_FILE = 0x1A
 DEFAULT_SPLIT_BYTES = 64 * 1024 * 1024
 MEMO_BLOCK = 512
+BATCH_RECORDS = 8192                     # per Arrow batch, so that long memos do not pile up
+FOXPRO_VERSIONS = (0x30, 0x31, 0x32)     # first byte of a Visual FoxPro table
+FOXPRO_2_MEMO = 0xF5                     # a FoxPro 2 table with a memo file
+SYSTEM, NULLABLE = 1, 2                  # field flags of Visual FoxPro
+EPOCH_DAY = 2440588                      # Julian day of 1970-01-01
 
 
 @dataclass(frozen=True)
@@ -42,6 +51,7 @@ class DbfField:
     length: int
     decimals: int
     offset: int
+    null_bit: int | None = None          # its bit in the record's null flags
 
 
 @dataclass(frozen=True)
@@ -50,6 +60,18 @@ class DbfHeader:
     header_length: int
     record_length: int
     fields: tuple[DbfField, ...]
+    memo_suffix: str = ".dbt"
+    null_flags: DbfField | None = None   # FoxPro's hidden field with a bit per nullable field
+
+    def select(self, names: list[str] | None) -> DbfHeader:
+        """The header with only the fields ``names``, in that order."""
+        if names is None:
+            return self
+        by_name = {f.name: f for f in self.fields}
+        missing = [n for n in names if n not in by_name]
+        if missing:
+            raise ValueError(f"no such fields: {', '.join(missing)}")
+        return replace(self, fields=tuple(by_name[n] for n in names))
 
 
 def _open(path: str):
@@ -70,24 +92,48 @@ def read_header(path: str) -> DbfHeader:
             raise ValueError(f"{path}: file shorter than a dBASE header")
         records, header_length, record_length = struct.unpack("<IHH", head[4:12])
         descriptors = f.read_at(header_length - 32, 32)
-    fields, offset, pos = [], 1, 0
+    foxpro = head[0] in FOXPRO_VERSIONS
+    fields, null_flags, offset, pos, bits = [], None, 1, 0, 0
     while pos + 32 <= len(descriptors) and descriptors[pos] != 0x0D:
         raw = descriptors[pos:pos + 32]
         name = raw[:11].split(b"\x00", 1)[0].decode("ascii", "replace").strip()
         kind = chr(raw[11]).upper()
-        length, decimals = raw[16], raw[17]
-        fields.append(DbfField(name, kind, length, decimals, offset))
-        offset += length
+        if kind == "B" and not foxpro:
+            kind = "binary memo"
+        field = DbfField(name, kind, raw[16], raw[17], offset)
+        flags = raw[18] if foxpro else 0
+        bits += foxpro and kind in "VQ"          # variable-length fields have a bit for "not full" first
+        if flags & NULLABLE:
+            field = replace(field, null_bit=bits)
+            bits += 1
+        if flags & SYSTEM:
+            null_flags = field
+        else:
+            fields.append(field)
+        offset += field.length
         pos += 32
     if info.size < header_length + records * record_length:
         raise ValueError(f"{path}: file is shorter than its header claims "
                          f"({info.size} < {header_length + records * record_length} bytes)")
-    return DbfHeader(records, header_length, record_length, tuple(fields))
+    return DbfHeader(records, header_length, record_length, tuple(fields),
+                     ".fpt" if foxpro or head[0] == FOXPRO_2_MEMO else ".dbt", null_flags)
+
+
+# Types of the columns that the reader hands over; Y counts ten-thousandths. All others are bytes.
+BINARY_NUMBERS = {"I": T.IntegerType(), "Y": T.LongType(), "B": T.DoubleType(), "T": T.TimestampNTZType()}
 
 
 def raw_schema(header: DbfHeader) -> T.StructType:
-    """One binary column per field (memo text resolved to its bytes)."""
-    return T.StructType([T.StructField(f.name, T.BinaryType(), True) for f in header.fields])
+    """One column per field: its bytes (of a memo, the text's), or a number or time that was stored in binary."""
+    return T.StructType([T.StructField(f.name, BINARY_NUMBERS.get(f.kind, T.BinaryType()), True)
+                         for f in header.fields])
+
+
+def _times(cut: np.ndarray) -> pa.Array:
+    """Pairs of a Julian day and milliseconds; blank ones are null."""
+    day, ms = cut.view("<i4").astype(np.int64).T
+    blank = (day == 0) | (cut == ord(" ")).all(axis=1)
+    return pa.array((day - EPOCH_DAY) * 86_400_000_000 + ms * 1000, mask=blank).cast(pa.timestamp("us"))
 
 
 class DbfPartition(InputPartition):
@@ -121,57 +167,72 @@ class DbfReader(DataSourceReader):
         block = block.reshape(count, h.record_length)
         flags = block[:, 0]
         block = block[(flags != DELETED) & (flags != END_OF_FILE)]
-        rows = block.shape[0]
-        memo = None
-        columns = []
-        for field in h.fields:
-            cut = np.ascontiguousarray(block[:, field.offset: field.offset + field.length])
-            if field.kind == "M":
-                memo = memo or _MemoFile(self.path)
-                columns.append(pa.array([memo.text(bytes(v)) for v in cut], type=pa.binary()))
-                continue
-            fixed = pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(field.length), rows, [None, pa.py_buffer(cut.tobytes())])
-            columns.append(fixed.cast(pa.binary()))
-        yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in h.fields])
+        memo = _MemoFile(self.path, h.memo_suffix) if any(f.kind == "M" for f in h.fields) else None
+        for start in range(0, len(block), BATCH_RECORDS):
+            part = block[start:start + BATCH_RECORDS]
+            yield pa.RecordBatch.from_arrays([self._column(part, f, memo) for f in h.fields],
+                                             names=[f.name for f in h.fields])
+
+    def _column(self, block: np.ndarray, field: DbfField, memo: _MemoFile | None) -> pa.Array:
+        cut = np.ascontiguousarray(block[:, field.offset: field.offset + field.length])
+        if field.kind == "M":
+            values = pa.array([memo.text(bytes(v)) for v in cut], type=pa.binary())
+        elif field.kind == "T":
+            values = _times(cut)
+        elif field.kind in BINARY_NUMBERS:
+            values = pa.array(cut.view({"I": "<i4", "Y": "<i8", "B": "<f8"}[field.kind]).ravel())
+        else:
+            values = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(field.length), len(block), [None, pa.py_buffer(cut.tobytes())]).cast(pa.binary())
+        flags = self.header.null_flags
+        if field.null_bit is None or flags is None:
+            return values
+        null = block[:, flags.offset + field.null_bit // 8] >> (field.null_bit % 8) & 1
+        return pc.if_else(pa.array(null == 1), pa.scalar(None, values.type), values)
 
 
 class _MemoFile:
-    """dBASE III memo file: 512-byte blocks, text ended by 0x1A."""
+    """Texts in blocks: ended by 0x1A in a ``.dbt`` file, with their length ahead in an ``.fpt`` file."""
 
-    def __init__(self, table_path: str):
-        base = table_path[:-4] if table_path.lower().endswith(".dbf") else table_path
-        fs, inner = _open(base + ".dbt")
+    def __init__(self, table_path: str, suffix: str):
+        named = table_path.lower().endswith(".dbf")
+        base = table_path[:-4] if named else table_path
+        fs, inner = _open(base + (suffix.upper() if named and table_path.endswith("DBF") else suffix))
         self._file = fs.open_input_file(inner)
+        self._sized = suffix == ".fpt"
+        self._block = max(1, int.from_bytes(self._file.read_at(2, 6), "big")) if self._sized else MEMO_BLOCK
 
     def text(self, pointer: bytes) -> bytes:
-        ref = pointer.strip(b" \x00")
-        if not ref or not ref.isdigit() or int(ref) == 0:
+        if len(pointer) == 4:
+            block = int.from_bytes(pointer, "little")
+        else:
+            digits = pointer.strip(b" \x00")
+            block = int(digits) if digits.isdigit() else 0
+        if block == 0:
             return b""
-        start = int(ref) * MEMO_BLOCK
+        start = block * self._block
+        if self._sized:
+            return self._file.read_at(int.from_bytes(self._file.read_at(4, start + 4), "big"), start + 8)
         out = bytearray()
-        while True:
-            chunk = self._file.read_at(MEMO_BLOCK, start)
-            if not chunk:
-                break
-            end = chunk.find(bytes([END_OF_FILE]))
-            if end >= 0:
-                out += chunk[:end]
+        while chunk := self._file.read_at(MEMO_BLOCK, start):
+            text, end, _ = chunk.partition(bytes([END_OF_FILE]))
+            out += text
+            if end:
                 break
-            out += chunk
             start += MEMO_BLOCK
         return bytes(out)
 
 
 class DbfDataSource(DataSource):
-    """``spark.read.format("dbf").option("splitRecords", n).load(path)``."""
+    """``spark.read.format("dbf").option("splitRecords", n).option("fields", "A,B").load(path)``."""
 
     @classmethod
     def name(cls) -> str:
         return "dbf"
 
     def _header(self) -> DbfHeader:
-        return read_header(self.options["path"])
+        names = self.options.get("fields")
+        return read_header(self.options["path"]).select(names.split(",") if names else None)
 
     def schema(self):
         return raw_schema(self._header())
@@ -189,37 +250,30 @@ def _text(raw: Column) -> Column:
     return F.regexp_replace(decode_cp1252(raw), "[ \\x00]+\\z", "")
 
 
-def field_type(field: DbfField) -> T.DataType:
-    if field.kind in ("C", "M"):
-        return T.StringType()
-    if field.kind == "N":
-        if field.decimals == 0 and field.length <= 18:
-            return T.LongType()
-        return T.DecimalType(max(field.length, field.decimals + 1), field.decimals)
-    if field.kind == "F":
-        return T.DoubleType()
-    if field.kind == "D":
-        return T.DateType()
-    if field.kind == "L":
-        return T.BooleanType()
-    raise ValueError(f"dBASE field type {field.kind!r} of {field.name} is not supported")
-
-
 def decode_field(field: DbfField) -> Column:
-    raw = F.col(field.name)
-    if field.kind in ("C", "M"):
-        return _text(raw).alias(field.name)
+    """The typed value of a field of :func:`raw_schema`."""
+    raw = F.col(f"`{field.name}`")
     ascii_text = F.trim(F.decode(raw, "US-ASCII"))
-    blank = (ascii_text == "") | ascii_text.isNull()
-    if field.kind in ("N", "F"):
-        return F.when(~blank, ascii_text).cast(field_type(field)).alias(field.name)
-    if field.kind == "D":
-        empty = blank | (ascii_text == "00000000")
-        return F.when(~empty, F.to_date(ascii_text, "yyyyMMdd")).alias(field.name)
-    if field.kind == "L":
-        return (F.when(ascii_text.isin("T", "t", "Y", "y"), F.lit(True))
-                .when(ascii_text.isin("F", "f", "N", "n"), F.lit(False))).alias(field.name)
-    raise ValueError(f"dBASE field type {field.kind!r} of {field.name} is not supported")
+    if field.kind in ("C", "M"):
+        value = _text(raw)
+    elif field.kind == "N":
+        whole = field.decimals == 0 and field.length <= 18
+        kind = T.LongType() if whole else T.DecimalType(max(field.length, field.decimals + 1), field.decimals)
+        value = F.when(ascii_text != "", ascii_text).cast(kind)
+    elif field.kind == "F":
+        value = F.when(ascii_text != "", ascii_text).cast("double")
+    elif field.kind == "D":
+        value = F.when(~ascii_text.isin("", "00000000"), F.to_date(ascii_text, "yyyyMMdd"))
+    elif field.kind == "L":
+        value = (F.when(ascii_text.isin("T", "t", "Y", "y"), F.lit(True))
+                 .when(ascii_text.isin("F", "f", "N", "n"), F.lit(False)))
+    elif field.kind == "Y":
+        value = (raw.cast("decimal(19,0)") * F.lit(Decimal("0.0001"))).cast("decimal(19,4)")
+    elif field.kind in BINARY_NUMBERS:
+        value = raw
+    else:
+        raise ValueError(f"field type {field.kind!r} of {field.name} is not supported")
+    return value.alias(field.name)
 
 
 def register(spark: SparkSession) -> None:
@@ -229,12 +283,15 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(DbfDataSource)
 
 
-def read_dbf(spark: SparkSession, path: str, split_records: int | None = None) -> DataFrame:
-    """A dBASE file as typed rows: text, numbers, dates and logicals decoded."""
-    header = read_header(path)
+def read_dbf(spark: SparkSession, path: str, split_records: int | None = None,
+             fields: list[str] | None = None) -> DataFrame:
+    """A dBASE or FoxPro file as typed rows; ``fields`` names those to read (default: all)."""
+    header = read_header(path).select(fields)
+    columns = [decode_field(f) for f in header.fields]
     register(spark)
     reader = spark.read.format("dbf")
+    if fields is not None:
+        reader = reader.option("fields", ",".join(fields))
     if split_records is not None:
         reader = reader.option("splitRecords", str(split_records))
-    raw = reader.load(path)
-    return raw.select(*[decode_field(f) for f in header.fields])
+    return reader.load(path).select(*columns)

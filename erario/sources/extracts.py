@@ -20,16 +20,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` (Parquet, or a dBASE file)."""
+def read_extract(spark: SparkSession, folder: str, name: str, fields: set[str] | None = None) -> DataFrame:
+    """Read table ``name`` from ``folder`` (Parquet, or a dBASE file).
+
+    Of a dBASE file, only those of ``fields`` that it has are read; Parquet scans are pruned by Spark.
+    """
     base = folder.rstrip("/")
     parquet = f"{base}/{name}.parquet"
     if _exists(spark, parquet):
         return spark.read.parquet(parquet)
     dbf = f"{base}/{name}.dbf"
     if _exists(spark, dbf):
-        from erario.sources.dbf import read_dbf
-        return read_dbf(spark, dbf)
+        from erario.sources.dbf import read_dbf, read_header
+        wanted = [f.name for f in read_header(dbf).fields if fields is None or f.name in fields]
+        return read_dbf(spark, dbf, fields=wanted)
     plain = f"{base}/{name}"
     if _exists(spark, plain):
         return spark.read.parquet(plain)

@@ -3,7 +3,7 @@
 import codecs
 import struct
 import tempfile
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -88,3 +88,43 @@ def test_decode_cp1252_matches_codec(spark):
     expected = "".join(codecs.decode(bytes([b]), "cp1252", errors="replace") for b in data)
     assert got[0] == expected and len(got[0]) == 256
     assert got[1] is None
+
+
+def foxpro(path, memo=True):
+    """Two made-up records of a Visual FoxPro table: one full, one blank with ``COUNT`` flagged null."""
+    fields = [("COUNT", "I", 4, 2), ("PRICE", "Y", 8, 0), ("RATE", "B", 8, 0), ("AT", "T", 8, 0),
+              ("NOTE", "M", 4, 0), ("PICTURE", "G", 4, 0), ("_NullFlags", "0", 1, 5)]
+    rows = [struct.pack("<iqdiiII", -7, -12_345, 0.1, 2_440_589, 3_600_500, 1, 0) + b"\x00",
+            struct.pack("<iqdiiII", 0, 0, 0, 0, 0, 0, 0) + b"\x01"]
+    header_length = 32 + 32 * len(fields) + 1 + 263
+    head = struct.pack("<B3BIHH20x", 0x30, 124, 1, 1, len(rows), header_length, 1 + len(rows[0]))
+    for name, kind, width, flags in fields:
+        head += struct.pack("<11sc4xBBB13x", name.encode(), kind.encode(), width, 0, flags)
+    with open(path, "wb") as f:
+        f.write((head + b"\x0d").ljust(header_length, b"\x00") + b"".join(b" " + r for r in rows))
+    if memo:
+        text = b" caf\xe9 " * 200
+        with open(path[:-4] + ".fpt", "wb") as f:
+            f.write(struct.pack(">IHH", 0, 0, 64).ljust(64, b"\x00") + struct.pack(">II", 1, len(text)) + text)
+    return path
+
+
+READABLE = ["COUNT", "PRICE", "RATE", "AT", "NOTE"]
+
+
+def test_foxpro_types_memos_and_null_flags(spark):
+    full, blank = read_dbf(spark, foxpro(_path()), fields=READABLE).orderBy("PRICE").collect()
+    assert tuple(full) == (-7, Decimal("-1.2345"), 0.1, datetime(1970, 1, 2, 1, 0, 0, 500_000), (" café " * 200).rstrip())
+    assert tuple(blank) == (None, Decimal(0), 0.0, None, "")
+
+
+def test_only_fields_asked_for_can_fail(spark):
+    path = foxpro(_path(), memo=False)
+    assert read_dbf(spark, path, fields=["RATE", "COUNT"]).columns == ["RATE", "COUNT"]
+    assert read_dbf(spark, path, fields=["COUNT"]).where("COUNT = -7").count() == 1
+    with pytest.raises(ValueError, match="PICTURE"):
+        read_dbf(spark, path)
+    with pytest.raises(ValueError, match="OTHER"):
+        read_dbf(spark, path, fields=["OTHER"])
+    with pytest.raises(Exception, match="fpt"):
+        read_dbf(spark, path, fields=["NOTE"]).collect()
