@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     params = inspect.signature(job).parameters
     kwargs = {}
     if "window" in params:
-        if args.first is not None or args.last is not None or args.job == "nightly_run":
+        if args.first is not None or args.last is not None or args.job in ("nightly_run", "nightly_totals"):
             kwargs["window"] = year_window(args.first, args.last)
     elif args.first is not None or args.last is not None:
         parser.error(f"{args.job} takes no year window")

@@ -44,26 +44,24 @@ def staging_type(column: str) -> T.DataType:
     return T.StringType()
 
 
-def _cols(text: str) -> tuple[str, ...]:
-    return tuple(part.strip() for part in text.split(",") if part.strip())
-
-
 # Staging columns and field maps of the eight extracts (staging <- raw field).
 SPECS: tuple[IngestSpec, ...] = (
     IngestSpec(
         key="certificado", source="certificado", target="certificado",
-        columns=_cols("ano_eje, certificado, sec_ejec, tipo_certificado, estado_registro, "
-                      "cod_error, cod_mensa, estado_envio"),
+        columns=(
+            "ano_eje", "certificado", "sec_ejec", "tipo_certificado", "estado_registro", "cod_error",
+            "cod_mensa", "estado_envio"),
         field_map={"certificado": "CERTIFICAD", "tipo_certificado": "TIPO_CERTI",
                    "estado_registro": "ESTADO_REG", "estado_envio": "ESTADO_ENV"},
         filters={"ANO_EJE": YEARS_TOKEN, "ESTADO_REG": ["A"], "TIPO_CERTI": ["2"]},
     ),
     IngestSpec(
         key="certificado_fase", source="certificado_fase", target="certificado_fase",
-        columns=_cols("ano_eje, sec_ejec, certificado, secuencia, secuencia_padre, fuente_financ, "
-                      "etapa, tipo_id, ruc, es_compromiso, monto, monto_comprometido, "
-                      "monto_nacional, glosa, estado_registro, cod_error, cod_mensa, estado_envio, "
-                      "saldo_nacional, ind_anulacion, tipo_financiamiento, tipo_operacion, sec_area"),
+        columns=(
+            "ano_eje", "sec_ejec", "certificado", "secuencia", "secuencia_padre", "fuente_financ", "etapa",
+            "tipo_id", "ruc", "es_compromiso", "monto", "monto_comprometido", "monto_nacional", "glosa",
+            "estado_registro", "cod_error", "cod_mensa", "estado_envio", "saldo_nacional", "ind_anulacion",
+            "tipo_financiamiento", "tipo_operacion", "sec_area"),
         field_map={"certificado": "CERTIFICAD", "secuencia_padre": "SECUENCIA_",
                    "fuente_financ": "FUENTE_FIN", "es_compromiso": "ES_COMPROM",
                    "monto_comprometido": "MONTO_COMP", "monto_nacional": "MONTO_NACI",
@@ -74,12 +72,12 @@ SPECS: tuple[IngestSpec, ...] = (
     ),
     IngestSpec(
         key="certificado_secuencia", source="certificado_secuencia", target="certificado_secuencia",
-        columns=_cols("ano_eje, sec_ejec, certificado, secuencia, correlativo, cod_doc, num_doc, "
-                      "fecha_doc, estado_registro, estado_envio, ind_certificacion, "
-                      "estado_registro2, estado_envio2, monto, monto_comprometido, monto_nacional, "
-                      "moneda, tipo_cambio, cod_error, cod_mensa, tipo_registro, fecha_bd_oracle, "
-                      "estado_ctb, secuencia_solicitud, fecha_creacion_clt, "
-                      "fecha_modificacion_clt, flg_interfase"),
+        columns=(
+            "ano_eje", "sec_ejec", "certificado", "secuencia", "correlativo", "cod_doc", "num_doc",
+            "fecha_doc", "estado_registro", "estado_envio", "ind_certificacion", "estado_registro2",
+            "estado_envio2", "monto", "monto_comprometido", "monto_nacional", "moneda", "tipo_cambio",
+            "cod_error", "cod_mensa", "tipo_registro", "fecha_bd_oracle", "estado_ctb", "secuencia_solicitud",
+            "fecha_creacion_clt", "fecha_modificacion_clt", "flg_interfase"),
         field_map={"certificado": "CERTIFICAD", "correlativo": "CORRELATIV",
                    "estado_registro": "ESTADO_REG", "estado_envio": "ESTADO_ENV",
                    "ind_certificacion": "IND_CERTIF", "monto_comprometido": "MONTO_COMP",
@@ -90,10 +88,10 @@ SPECS: tuple[IngestSpec, ...] = (
     ),
     IngestSpec(
         key="certificado_meta", source="certificado_meta", target="certificado_meta",
-        columns=_cols("ano_eje, sec_ejec, certificado, secuencia, correlativo, id_clasificador, "
-                      "sec_func, monto, monto_comprometido, monto_nacional, estado_registro, "
-                      "cod_error, cod_mensa, estado_envio, monto_nacional_ajuste, sys_cod_clasif, "
-                      "sys_id_clasificador"),
+        columns=(
+            "ano_eje", "sec_ejec", "certificado", "secuencia", "correlativo", "id_clasificador", "sec_func",
+            "monto", "monto_comprometido", "monto_nacional", "estado_registro", "cod_error", "cod_mensa",
+            "estado_envio", "monto_nacional_ajuste", "sys_cod_clasif", "sys_id_clasificador"),
         field_map={"certificado": "CERTIFICAD", "correlativo": "CORRELATIV",
                    "id_clasificador": "ID_CLASIFI", "monto_comprometido": "MONTO_COMP",
                    "monto_nacional": "MONTO_NACI", "estado_registro": "ESTADO_REG",
@@ -102,12 +100,13 @@ SPECS: tuple[IngestSpec, ...] = (
     ),
     IngestSpec(
         key="expediente_fase", source="expediente_fase", target="expediente_fase",
-        columns=_cols("ano_eje, sec_ejec, expediente, ciclo, fase, secuencia, secuencia_padre, "
-                      "secuencia_anterior, mes_ctb, monto_nacional, monto_saldo, origen, "
-                      "fuente_financ, mejor_fecha, tipo_id, ruc, tipo_pago, tipo_recurso, "
-                      "tipo_compromiso, organismo, proyecto, estado, estado_envio, archivo, "
-                      "tipo_giro, tipo_financiamiento, cod_doc_ref, fecha_doc_ref, num_doc_ref, "
-                      "certificado, certificado_secuencia, sec_ejec_ruc"),
+        columns=(
+            "ano_eje", "sec_ejec", "expediente", "ciclo", "fase", "secuencia", "secuencia_padre",
+            "secuencia_anterior", "mes_ctb", "monto_nacional", "monto_saldo", "origen", "fuente_financ",
+            "mejor_fecha", "tipo_id", "ruc", "tipo_pago", "tipo_recurso", "tipo_compromiso", "organismo",
+            "proyecto", "estado", "estado_envio", "archivo", "tipo_giro", "tipo_financiamiento",
+            "cod_doc_ref", "fecha_doc_ref", "num_doc_ref", "certificado", "certificado_secuencia",
+            "sec_ejec_ruc"),
         field_map={"secuencia_padre": "SECUENCIA2", "secuencia_anterior": "SECUENCIA_",
                    "monto_nacional": "MONTO_NACI", "monto_saldo": "MONTO_SALD",
                    "fuente_financ": "FUENTE_FIN", "mejor_fecha": "MEJOR_FECH",
@@ -120,17 +119,17 @@ SPECS: tuple[IngestSpec, ...] = (
     ),
     IngestSpec(
         key="expediente_secuencia", source="expediente_secuencia", target="expediente_secuencia",
-        columns=_cols("ano_eje, sec_ejec, expediente, ciclo, fase, secuencia, correlativo, cod_doc, "
-                      "num_doc, fecha_doc, moneda, tipo_cambio, monto, monto_saldo, monto_nacional, "
-                      "monto_extranjero, fecha_ing, usuario_ing, fecha_mod, usuario_mod, num_record, "
-                      "serie_doc, ano_proceso, mes_proceso, dia_proceso, grupo, edicion, "
-                      "ano_cta_cte, banco, cta_cte, fecha_autorizacion, cod_mensa, estado_ctb, "
-                      "estado_ctb_anterior, estado, estado_anterior, estado_envio, archivo, "
-                      "reg_multiple, cta_bco_ejec, flg_interfase, ind_contabiliza, tipo_cambio_ps, "
-                      "sec_proceso, cod_doc_b, fecha_doc_b, num_doc_b, fecha_bd_oracle, "
-                      "mes_afectacion_calendario, secuencia_solicitud, fecha_creacion_clt, "
-                      "fecha_modificacion_clt, usuario_creacion_clt, usuario_modificacion_clt, "
-                      "fecha_autorizacion_giro, verifica_1"),
+        columns=(
+            "ano_eje", "sec_ejec", "expediente", "ciclo", "fase", "secuencia", "correlativo", "cod_doc",
+            "num_doc", "fecha_doc", "moneda", "tipo_cambio", "monto", "monto_saldo", "monto_nacional",
+            "monto_extranjero", "fecha_ing", "usuario_ing", "fecha_mod", "usuario_mod", "num_record",
+            "serie_doc", "ano_proceso", "mes_proceso", "dia_proceso", "grupo", "edicion", "ano_cta_cte",
+            "banco", "cta_cte", "fecha_autorizacion", "cod_mensa", "estado_ctb", "estado_ctb_anterior",
+            "estado", "estado_anterior", "estado_envio", "archivo", "reg_multiple", "cta_bco_ejec",
+            "flg_interfase", "ind_contabiliza", "tipo_cambio_ps", "sec_proceso", "cod_doc_b", "fecha_doc_b",
+            "num_doc_b", "fecha_bd_oracle", "mes_afectacion_calendario", "secuencia_solicitud",
+            "fecha_creacion_clt", "fecha_modificacion_clt", "usuario_creacion_clt",
+            "usuario_modificacion_clt", "fecha_autorizacion_giro", "verifica_1"),
         field_map={"correlativo": "CORRELATIV", "tipo_cambio": "TIPO_CAMBI",
                    "monto_saldo": "MONTO_SALD", "monto_nacional": "MONTO_NACI",
                    "monto_extranjero": "MONTO_EXTR", "usuario_ing": "USUARIO_IN",
@@ -148,12 +147,12 @@ SPECS: tuple[IngestSpec, ...] = (
     ),
     IngestSpec(
         key="expediente", source="expediente", target="expediente",
-        columns=_cols("ano_eje, sec_ejec, expediente, mes_eje, cod_doc, num_doc, fecha_doc, fecha_ing, "
-                      "usuario_ing, fecha_mod, usuario_mod, tipo_operacion, sec_ejec2, "
-                      "modalidad_compra, clase_menor_cuantia, sec_area, flag_encargo, "
-                      "expediente_encargante, cod_mensa, estado, estado_envio, archivo, "
-                      "tipo_proceso, id_proceso, id_contrato, sec_ejec_contrato, fase_contractual, "
-                      "procedencia, expediente_financiamiento"),
+        columns=(
+            "ano_eje", "sec_ejec", "expediente", "mes_eje", "cod_doc", "num_doc", "fecha_doc", "fecha_ing",
+            "usuario_ing", "fecha_mod", "usuario_mod", "tipo_operacion", "sec_ejec2", "modalidad_compra",
+            "clase_menor_cuantia", "sec_area", "flag_encargo", "expediente_encargante", "cod_mensa", "estado",
+            "estado_envio", "archivo", "tipo_proceso", "id_proceso", "id_contrato", "sec_ejec_contrato",
+            "fase_contractual", "procedencia", "expediente_financiamiento"),
         field_map={"usuario_ing": "USUARIO_IN", "usuario_mod": "USUARIO_MO",
                    "tipo_operacion": "TIPO_OPERA", "modalidad_compra": "MODALIDAD_",
                    "clase_menor_cuantia": "CLASE_MENO", "flag_encargo": "FLAG_ENCAR",
@@ -165,10 +164,11 @@ SPECS: tuple[IngestSpec, ...] = (
     ),
     IngestSpec(
         key="expediente_meta", source="expediente_meta", target="expediente_meta",
-        columns=_cols("ano_eje, sec_ejec, expediente, ciclo, fase, secuencia, correlativo, "
-                      "categ_gasto, grupo_gasto, modalidad_gasto, elemento_gasto, sec_func, monto, "
-                      "monto_saldo, monto_nacional, ind_proceso, edicion, estado, estado_envio, "
-                      "archivo, id_clasificador, sys_cod_clasif, sys_id_clasificador"),
+        columns=(
+            "ano_eje", "sec_ejec", "expediente", "ciclo", "fase", "secuencia", "correlativo", "categ_gasto",
+            "grupo_gasto", "modalidad_gasto", "elemento_gasto", "sec_func", "monto", "monto_saldo",
+            "monto_nacional", "ind_proceso", "edicion", "estado", "estado_envio", "archivo",
+            "id_clasificador", "sys_cod_clasif", "sys_id_clasificador"),
         field_map={"correlativo": "CORRELATIV", "categ_gasto": "CATEG_GAST",
                    "grupo_gasto": "GRUPO_GAST", "modalidad_gasto": "MODALIDAD_",
                    "elemento_gasto": "ELEMENTO_G", "monto_saldo": "MONTO_SALD",
