@@ -39,6 +39,11 @@ def with_results(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
             .select(*kept, *[F.col(f"_result.{n}").alias(n) for n in names]))
 
 
+def text_key(text: Column) -> Column:
+    """128 bits that stand for a text, to join on where ids can be null or repeat."""
+    return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from every node of ``links`` (columns ``a``, ``b``).
 

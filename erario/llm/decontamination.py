@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from erario.llm.common import text_key
+
 # Word offsets that a seed compares. Each mask alone hits every run of 13 words of which 11 agree.
 MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
 OVERLAP_WORDS = 13
@@ -80,8 +82,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
             .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "best.*"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
-                      text: str = "text") -> DataFrame:
-    """``docs`` without the documents that overlap a benchmark item."""
-    leaks = benchmark_overlaps(docs, benchmark, doc_id, text).select(F.col(doc_id).alias("_leak")).distinct()
-    return docs.join(leaks, F.col(doc_id).eqNullSafe(F.col("_leak")), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the documents that overlap a benchmark item. Their ids play no part."""
+    texts = docs.select(text_key(F.col(text)).alias("_leak"), F.col(text).alias("text"))
+    leaks = benchmark_overlaps(texts, benchmark, "_leak").select("_leak").distinct()
+    return docs.join(leaks, text_key(F.col(text)) == F.col("_leak"), "left_anti")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.common import connected_components, vectorized
+from erario.llm.common import connected_components, text_key, vectorized
 from erario.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -92,21 +92,31 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     ensure_checkpoint_dir(docs.sparkSession)
     hashed = docs.select(F.col(doc_id), fingerprints(docs, text, shingle_words).alias("fp")).checkpoint()
+    return hashed.join(_classes(hashed, doc_id, max_distance), "fp").select(
+        doc_id, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "component")
+
+
+def _classes(hashed: DataFrame, doc_id: str, max_distance: int) -> DataFrame:
+    """``component`` and ``component_id`` of every fingerprint ``fp``."""
     distinct = hashed.groupBy("fp").agg(F.min(doc_id).alias("first_id"))
     roots = connected_components(fingerprint_links(distinct.select("fp"), max_distance))
     placed = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
               .withColumn("component", F.coalesce("root", "fp")))
     least = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = placed.join(least, "component").select("fp", "component", "component_id")
-    return hashed.join(classes, "fp").select(
-        doc_id, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "component")
+    return placed.join(least, "component").select("fp", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with one row of every SimHash component: the one with the smallest id."""
-    groups = simhash_groups(docs, doc_id, text, shingle_words, max_distance)
-    first = (groups.where(F.col(doc_id).eqNullSafe(F.col("component_id")))
-             .select(F.col(doc_id).alias("_id"), F.col("component").alias("_component")).distinct())
-    kept = docs.join(first, F.col(doc_id).eqNullSafe(F.col("_id")))
+    """``docs`` with one row of every SimHash component: the one with the smallest id.
+
+    A row is known by its id and its text, so different texts with equal or null ids are kept apart.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    hashed = docs.select(F.col(doc_id), text_key(F.col(text)).alias("_key"),
+                         fingerprints(docs, text, shingle_words).alias("fp")).checkpoint()
+    first = (hashed.join(_classes(hashed, doc_id, max_distance), "fp").groupBy("component")
+             .agg(F.min(F.struct(F.col(doc_id).isNull(), F.col(doc_id).alias("id"), "_key")).alias("first"))
+             .select(F.col("component").alias("_component"), F.col("first.id").alias("_id"), F.col("first._key").alias("_key")))
+    kept = docs.join(first, F.col(doc_id).eqNullSafe(F.col("_id")) & (text_key(F.col(text)) == F.col("_key")))
     return kept.dropDuplicates(["_component"]).select(*docs.columns)

@@ -28,3 +28,16 @@ def test_stages_keep_the_columns_and_take_effect(spark):
     masked = {r.doc_id: r for r in docs.collect()}[5]
     assert "<EMAIL>" in masked.text and masked.n_chars == len(masked.text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {1, 5, 6, 9, None}
+
+
+def test_documents_without_an_own_id_are_judged_by_their_text(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, prose(50, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    # Made-up documents: for each id two clean texts, one of them twice, and one with a leaked passage.
+    clean = {i: [prose(60 + i), prose(70 + i)] for i in (1, 2)}
+    rows = [(i if i == 1 else None, t) for i in clean for t in (*clean[i], clean[i][0], prose(80 + i) + " " + prose(50, 30))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    distinct = corpus_pipeline.keep_distinct(spark, docs, folder)
+    assert sorted(r.text for r in distinct.collect()) == sorted({t for _, t in rows})
+    unseen = corpus_pipeline.keep_unseen(spark, distinct, folder)
+    assert sorted(r.text for r in unseen.collect()) == sorted(t for texts in clean.values() for t in texts)
