@@ -3,8 +3,9 @@
 A page is read as blocks of text, each with its path of block elements from the root.
 Blocks with the same path are judged together. A path scores by its text per
 block, its punctuation per block and how little of it is link text. Scores are smoothed over paths
-with the same parent, and paths far below the page's best one are left out. Menus, forms, adverts and
-the like are told by their elements and class names and never compete.
+in the same container, lists and tables counted with the text around them, and paths far below the
+page's best one are left out. A marked article stays whole. Menus, forms, adverts and the like are told by
+their elements and class names and never compete.
 """
 
 from __future__ import annotations
@@ -41,18 +42,29 @@ BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement advertising banner
     comment comments reply replies disqus cookie cookies consent notice notices alert popup modal overlay newsletter subscribe
     subscription login signup search form toolbar complementary contentinfo skip""".split())
 CONTENT_NAMES = frozenset("article main articlebody".split())
+# Class names that tell how a page is laid out, not what the element holds.
+_LAYOUT = re.compile(r"(?:^|[-_])(?:has|with|without|no|layout|open|closed|enabled|disabled)(?:[-_]|$)|content[-_]sidebar|sidebar[-_]content")
+# Parts of running text that have a path of their own.
+FLOW_TAGS = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr td th figure figcaption blockquote pre".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 MIN_SHARE_OF_BEST = 0.05
 SMOOTHING = 0.5
 
 
 def _node(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's name for its path, and whether it holds ``boilerplate``, ``content`` or neither."""
+    """An element's name for its path, and whether it holds ``boilerplate``, an ``article``, ``content`` or none of these."""
     names = " ".join(m[1].strip("\"'") for m in _NAMES.finditer(attributes)) if attributes else ""
-    parts = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) if names else set()
-    if tag in BOILERPLATE_TAGS or parts & BOILERPLATE_NAMES:
+    whole = re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split()
+    parts = {part for name in whole if not _LAYOUT.search(name) for part in re.split(r"[^a-z]+", name)}
+    if tag in ("html", "body"):
+        kind = ""
+    elif tag == "article" or "articlebody" in names.lower() and not parts & BOILERPLATE_NAMES:
+        kind = "article"
+    elif tag == "main":
+        kind = "content"
+    elif tag in BOILERPLATE_TAGS or parts & BOILERPLATE_NAMES:
         kind = "boilerplate"
-    elif tag in CONTENT_NAMES or "articlebody" in names.lower() or parts & CONTENT_NAMES:
+    elif parts & CONTENT_NAMES:
         kind = "content"
     else:
         kind = "header" if tag == "header" or "header" in parts else ""
@@ -86,8 +98,8 @@ class _Page:
         text = " ".join("".join(self.text).split())
         if text:
             kinds = [kind for _, _, kind in self.open]
-            region = ("boilerplate" if "boilerplate" in kinds else "content" if "content" in kinds
-                      else "boilerplate" if "header" in kinds else "")
+            region = next((kind for kind in ("boilerplate", "article", "content") if kind in kinds),
+                          "boilerplate" if "header" in kinds else "")
             self.blocks.append((tuple(name for _, name, _ in self.open), region, text, self.links))
         self.text, self.links = [], 0
 
@@ -119,28 +131,40 @@ class _Page:
             self.open.append((tag, *_node(tag, attributes)))
 
 
+def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The element whose running text a block belongs to: its parent, or what holds its list, table or figure."""
+    end = len(path) - 1
+    if path and path[-1].split(".")[0] in FLOW_TAGS:
+        while end > 0 and path[end - 1].split(".")[0] in FLOW_TAGS:
+            end -= 1
+    return path[:max(end, 0)]
+
+
 def main_text(source: str | None) -> str:
     """The page's main text: its blocks in order, one per line.
 
     Character references are decoded and white space inside a block becomes one space. If the page marks
-    an article, only blocks inside it compete.
+    an article, all of it stays but for boilerplate, and other blocks compete only inside marked content.
     """
     blocks = [b for b in _Page(source or "").blocks if b[1] != "boilerplate"]
-    if any(region == "content" for _, region, _, _ in blocks):
-        blocks = [b for b in blocks if b[1] == "content"]
+    if any(region for _, region, _, _ in blocks):
+        blocks = [b for b in blocks if b[1]]
     totals: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, _, text, links in blocks:
-        for key in (path, (*path[:-1], "*")):
-            total = totals[key]
-            total[0] += 1
-            total[1] += len(text)
-            total[2] += len(PUNCTUATION.findall(text))
-            total[3] += min(links, len(text))
-    ratio = {key: chars / n * (1 + marks / n) * (1 - links / chars) for key, (n, chars, marks, links) in totals.items()}
-    score = {path: (1 - SMOOTHING) * ratio[path] + SMOOTHING * ratio[(*path[:-1], "*")] * (1 - totals[path][3] / totals[path][1])
-             for path, _, _, _ in blocks}
+        total = totals[path]
+        total[0] += 1
+        total[1] += len(text)
+        total[2] += len(PUNCTUATION.findall(text))
+        total[3] += min(links, len(text))
+    prose = {path: 1 - links / chars for path, (_, chars, _, links) in totals.items()}
+    ratio = {path: chars / n * (1 + marks / n) * prose[path] for path, (n, chars, marks, _) in totals.items()}
+    around: dict[tuple[str, ...], float] = defaultdict(float)
+    for path in totals:
+        around[_container(path)] = max(around[_container(path)], ratio[path])
+    score = {path: (1 - SMOOTHING) * ratio[path] + SMOOTHING * around[_container(path)] * prose[path] for path in totals}
     least = MIN_SHARE_OF_BEST * max(score.values(), default=0.0)
-    return "\n".join(text for path, _, text, _ in blocks if score[path] > 0 and score[path] >= least)
+    return "\n".join(text for path, region, text, _ in blocks
+                     if region == "article" or score[path] > 0 and score[path] >= least)
 
 
 def extract_main_text(pages: DataFrame, source: str = "html") -> DataFrame:

@@ -15,6 +15,20 @@ def test_pages_without_marks_keep_their_prose():
     assert main_text(page) == "\n".join([prose.strip()] * 2)
 
 
+def test_lists_and_tables_between_paragraphs_stay():
+    prose = ("Long prose, with several clauses, and full stops. It goes on for a while, as articles do. " * 7).strip()
+    parts = f"<p>{prose}</p><ul><li>First short item<li>Second short item</ul><table><caption>Sizes</caption><tr><td>Ten<td>Two</table><p>{prose}</p>"
+    want = "\n".join([prose, "First short item", "Second short item", "Sizes", "Ten", "Two", prose])
+    assert main_text(f"<body><article>{parts}</article>") == want
+    assert main_text(f"<body><ul><li><a href=x>Home</a></ul><div>{parts}</div>") == want
+
+
+def test_names_that_describe_the_layout_drop_nothing():
+    for page in ('<body class="right-sidebar"><article class="post comments-open">{}</article>', '<body class="search"><main class="widget">{}</main>',
+                 '<body><div class="has-sidebar">{}</div>', '<html class="no-cookies"><body><div class="content-sidebar-wrap"><p>{}</p></div>'):
+        assert main_text(page.format("Some text, with a stop.") + '<div class="right-sidebar">More.</div>') == "Some text, with a stop."
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<", None), (4, "<p", "x"), (5, "plain, text", "x"), (6, "<div>" * 30_000 + "deep.", "x"), (7, "<a '" * 20_000, "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
