@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm import decontamination, language_model, main_text, packing, passages, pii, quality, shards, simhash, url_rules
+from erario.llm import (collocations, decontamination, language_model, main_text, packing, passages, pii, quality, runs, secret_scan,
+                        shards, simhash, url_rules)
 
 URL_LIST = (
     url_rules.ListRule("allow", "com"),
@@ -100,3 +101,35 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model and word-frequency scores of every document; a seventh of them is held out."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
     return language_model.score_texts(_table(spark, tables_dir, "documents"), held_out=held_out)
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of secrets in every document; the patterns' own findings are counted by kind."""
+    def written(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def counted(kind: str):
+        return F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *[counted(kind) for kind in ("assign", "access", "hex")],
+                        F.sha2(written("pattern_spans"), 256).alias("base_sha256"), written("spans").alias("spans"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, with digests of all its runs and of its collapsed text."""
+    found = runs.find_periodic_runs(docs.select("doc_id", "text"))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n"))), "")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.col2")).alias("start"),
+        F.col("_longest.length").alias("length"), (-F.col("_longest.col3")).alias("period"),
+        F.expr("1000 * _longest.length div -_longest.col3").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents")).withColumnRenamed("group", "lang")
