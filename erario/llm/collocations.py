@@ -7,8 +7,9 @@ it: none is more frequent than the pair, and none of their cuts scores better th
 count allows. The search expands the pairs with the highest bounds, which counts every longer
 phrase around them, and stops in a language once enough phrases survive above all bounds left.
 
-What a task must know about frequent words and pairs travels as bit tables of fixed size. Two
-entries that share a bit cost some counting, never a result: all counts used are exact.
+What a task must know about frequent words and pairs travels as bit tables of fixed size. Pairs are
+counted by hash first, and only those that can be frequent by their words. Two entries that share a
+bit or a hash cost some counting, never a result: all counts used are exact.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ MIN_COUNT = 30
 TOP = 2000
 MAX_WORDS = 4
 TABLE_BITS = 1 << 26
-CHUNK_BYTES = 16 << 20          # text that a task splits into words at once
+CHUNK_BYTES = 4 << 20           # text that a task splits into words at once
 PAIR_FACTOR = 1_000_003
 
 # A-Z become a-z, tabs become spaces, and everything that ends a piece becomes a line feed.
@@ -86,22 +87,31 @@ def _marked(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (table[places >> 6] >> (places & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
+def _word_hashes(words: Words, group: str) -> np.ndarray:
+    seed = zlib.crc32(f"{group}\t".encode())
+    return np.array([zlib.crc32(w, seed) for w in words.dictionary.cast(pa.binary()).to_pylist()], np.int64)
+
+
+def _frequent_pairs(words: Words, hashes: np.ndarray, grown: Grown) -> np.ndarray:
+    """Whether each word but the last starts a pair of frequent words."""
+    frequent = _marked(grown.words, hashes % TABLE_BITS)[words.codes]
+    return words.adjacent() & frequent[:-1] & frequent[1:]
+
+
 def _phrases(words: Words, group: str, grown: Grown) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Counted phrases of the next sizes: words, then pairs of frequent ones, then what expands chosen pairs."""
+    """Counted phrases of the next sizes: words, then frequent pairs, then what expands chosen pairs."""
     if grown.words is None:
         yield words.dictionary, np.bincount(words.codes, minlength=len(words.dictionary))
         yield pa.array([""]), np.array([len(words.codes)])
         return
-    seed = zlib.crc32(f"{group}\t".encode())
-    hashes = np.array([zlib.crc32(w, seed) for w in words.dictionary.cast(pa.binary()).to_pylist()], np.int64)
-    frequent = _marked(grown.words, hashes % TABLE_BITS)[words.codes]
-    pairs = words.adjacent() & frequent[:-1] & frequent[1:]
-    if grown.pairs is None:
-        yield words.count(np.flatnonzero(pairs), 2)
-        return
+    hashes = _word_hashes(words, group)
+    pairs = _frequent_pairs(words, hashes, grown)
     hashes = hashes[words.codes]
     places = (hashes[:-1] * PAIR_FACTOR + hashes[1:]) % TABLE_BITS
     pairs &= _marked(grown.pairs, places)
+    if grown.expanded is None:
+        yield words.count(np.flatnonzero(pairs), 2)
+        return
     expanded = pairs & _marked(grown.expanded, places)
     for size in range(3, MAX_WORDS + 1):
         span = size - 1
@@ -112,27 +122,50 @@ def _phrases(words: Words, group: str, grown: Grown) -> Iterator[tuple[pa.Array,
         yield words.count(np.flatnonzero(inside & chosen), size)
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
+    """The words of a few megabytes of one group's texts at a time."""
+    for batch in batches:
+        groups = batch["group"].dictionary_encode()
+        for code, group in enumerate(groups.dictionary.to_pylist()):
+            texts = batch["text"].filter(pc.equal(groups.indices, code))
+            chunks = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(texts)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                yield group, split_words(texts.slice(start, end - start))
+
+
 def count_phrases(docs: DataFrame, grown: Grown, min_count: int) -> DataFrame:
     """Phrases of ``docs`` (``group``, ``text``) that occur ``min_count`` times: ``group``, ``phrase``, ``a``."""
     ship_package()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = batch["group"].dictionary_encode()
-            for code, group in enumerate(groups.dictionary.to_pylist()):
-                texts = batch["text"].filter(pc.equal(groups.indices, code))
-                chunks = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
-                cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(texts)]
-                for start, end in zip(cuts, cuts[1:], strict=False):
-                    for phrases, counts in _phrases(split_words(texts.slice(start, end - start)), group, grown):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([group] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
-                            ["group", "phrase", "a"])
+        for group, words in _chunks(batches):
+            for phrases, counts in _phrases(words, group, grown):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([group] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())],
+                    ["group", "phrase", "a"])
 
     return (docs.mapInArrow(count, "group string, phrase string, a long")
             .groupBy("group", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
 
 
+def frequent_pair_places(docs: DataFrame, grown: Grown, min_count: int) -> DataFrame:
+    """Places in the bit table of all pairs that occur ``min_count`` times, and of a few that share their hashes."""
+    ship_package()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, words in _chunks(batches):
+            hashes = _word_hashes(words, group)
+            starts = np.flatnonzero(_frequent_pairs(words, hashes, grown))
+            hashes = hashes[words.codes]
+            pairs, counts = np.unique(hashes[starts] << 32 | hashes[starts + 1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts, pa.int64())], ["pair", "a"])
+
+    pairs = docs.mapInArrow(count, "pair long, a long").groupBy("pair").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
+    first, second = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
+    return pairs.select(((first * PAIR_FACTOR + second) % TABLE_BITS).alias("place"))
+
+
 def _word_hash(group: Column, word: Column) -> Column:
     return F.crc32(F.concat(group, F.lit("\t"), word).cast("binary"))
 
@@ -142,9 +175,9 @@ def _pair_place(group: Column, pair: Column) -> Column:
             + _word_hash(group, F.substring_index(pair, " ", -1))) % TABLE_BITS
 
 
-def _bit_table(phrases: DataFrame, place: Column) -> np.ndarray:
+def _bit_table(rows: DataFrame, place: Column) -> np.ndarray:
     """A bit for every place; at most ``TABLE_BITS / 64`` numbers reach the driver."""
-    found = (phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("slot"))
+    found = (rows.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("slot"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toPandas())
     table = np.zeros(TABLE_BITS // 64, np.int64)
     table[found["slot"].to_numpy(np.int64)] = found["bits"]
@@ -214,8 +247,8 @@ def mine_collocations(docs: DataFrame, text: str = "text", group: str = "lang",
     totals = words.where("phrase = ''").select("group", F.col("a").alias("n"))
     words = words.where("phrase <> ''")
     grown = Grown(_bit_table(words, _word_hash(F.col("group"), F.col("phrase")) % TABLE_BITS))
+    grown.pairs = _bit_table(frequent_pair_places(docs, grown, min_count), F.col("place"))
     pairs = score_pairs(words, count_phrases(docs, grown, min_count)).checkpoint()
-    grown.pairs = _bit_table(pairs, _pair_place(F.col("group"), F.col("phrase")))
 
     reach = 2 * top
     best = Window.partitionBy("group").orderBy(F.desc("score"))
