@@ -1,9 +1,8 @@
 """Command line: ``python -m erario <job> EXTRACTS_DIR [--store DIR] [--from Y --to Y]``.
 
 Runs one job of :mod:`erario.plans.jobs` in a Spark session built with the
-library's settings and prints its result. ``nightly_run`` with ``--from`` and
-``--to`` omitted uses the nightly window (two years before today's year through
-today's year); the other jobs reload every year unless a window is given.
+library's settings and prints its result. With ``--from`` and ``--to`` omitted, jobs that load
+staging tables use the nightly window (two years before today's year through today's year).
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     params = inspect.signature(job).parameters
     kwargs = {}
     if "window" in params:
-        if args.first is not None or args.last is not None or args.job in ("nightly_run", "nightly_totals"):
+        if args.first is not None or args.last is not None:
             kwargs["window"] = year_window(args.first, args.last)
     elif args.first is not None or args.last is not None:
         parser.error(f"{args.job} takes no year window")

@@ -1,9 +1,9 @@
 """Spec-driven ingest of the raw extracts into staging tables.
 
-One ingest is a single shuffle-free plan: scan the raw extract, filter on raw
+One ingest is a single plan: scan the raw extract, filter on raw
 field names and values (year window and allow lists), project and rename by the
 spec, turn null tokens into null, cast to the staging types, and replace the
-staging table in one step. The order matters: filters see the raw values, so a
+staging table in one step. Its only shuffle brings the kept rows of a year together for writing. The order matters: filters see the raw values, so a
 ``''`` still counts as present for a not-null filter.
 """
 
@@ -113,11 +113,12 @@ class IngestReport:
 def ingest_extract(spark: SparkSession, extracts_dir: str, store: TableStore,
                    spec: IngestSpec, window: YearWindow,
                    partition_by_year: bool = True, strict: bool = False,
-                   append: bool = False) -> IngestReport:
+                   append: bool = False, run_id: str | None = None) -> IngestReport:
     """Load one extract into its staging table, replacing all of its rows or adding to them.
 
-    The table's version keeps the report: rows, seconds, and the columns loaded as null. With ``strict``, an extract lacking a field its spec reads, or holding it
-    with another type, fails before anything is written.
+    The table's version keeps the report: rows, seconds, and the columns loaded as null. With ``strict``, an
+    extract lacking a field its spec reads, or holding it with another type, fails before anything is written.
+    A run named by ``run_id`` appends its rows once, also when it is started again.
     """
     start = time.time()
     needed = {spec.source_field(c) for c in spec.columns} | set(spec.filters or {})
@@ -127,10 +128,10 @@ def ingest_extract(spark: SparkSession, extracts_dir: str, store: TableStore,
         check_schema(spec, raw.schema)
     staged = stage(raw, spec, window)
     absent = missing_columns(spec, raw.schema)
-    load = store.append if append else store.replace
-    result: LoadResult = load(
-        spec.target, staged, partition_by=["ano_eje"] if partition_by_year and "ano_eje" in spec.columns else None,
-        meta={"null_columns": absent})
+    layout = ["ano_eje"] if partition_by_year and "ano_eje" in spec.columns else None
+    meta = {"null_columns": absent}
+    result: LoadResult = (store.append(spec.target, staged, layout, meta, run_id) if append
+                          else store.replace(spec.target, staged, layout, meta))
     return IngestReport(spec.target, result.rows, len(absent), time.time() - start)
 
 
@@ -145,7 +146,7 @@ INGEST_REPORT_SCHEMA = T.StructType([
 def ingest_all(spark: SparkSession, extracts_dir: str, store: TableStore,
                window: YearWindow, specs: tuple[IngestSpec, ...] = SPECS,
                skip_finished: set[str] | None = None,
-               on_finished=None, append: bool = False) -> list[IngestReport]:
+               on_finished=None, append: bool = False, run_id: str | None = None) -> list[IngestReport]:
     """Run every spec in order under one year window.
 
     A failing extract raises (its staging table keeps its previous version);
@@ -156,7 +157,7 @@ def ingest_all(spark: SparkSession, extracts_dir: str, store: TableStore,
     for spec in specs:
         if skip_finished and spec.target in skip_finished:
             continue
-        report = ingest_extract(spark, extracts_dir, store, spec, window, append=append)
+        report = ingest_extract(spark, extracts_dir, store, spec, window, append=append, run_id=run_id)
         reports.append(report)
         if on_finished is not None:
             on_finished(report)

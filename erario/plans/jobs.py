@@ -5,10 +5,9 @@ returns the result. Jobs that load tables write them to a :class:`TableStore`
 (by default a fresh folder under ``spark.checkpoint.dir``) and return the
 published content read back.
 
-Jobs default to a full-history reload (``ALL_YEARS``: every four-digit fiscal
-year in the extracts). The nightly window, two years before today's year
-through today's year, is ``year_window()``; pass it, or any ``YearWindow``, as
-``window``.
+Jobs that load staging tables default to the nightly window, two years before today's
+year through today's year. Pass any ``YearWindow`` as ``window``; ``ALL_YEARS`` reloads every
+four-digit fiscal year in the extracts. Reports and single marts cover all years.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from erario.functions.nulls import normalize_nulls
 from erario.operators import filters
 from erario.operators.versions import current_movements, merge_latest
 from erario.plans import audits, hierarchies, integrity, learning, marts, pipeline, reports
-from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, reports_frame, stage
+from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, reports_frame, stage, year_window
 from erario.plans.spec_files import read_specs
 from erario.plans.specs import SPEC_BY_KEY
 from erario.session import work_folder
@@ -50,7 +49,7 @@ def catalog(spark: SparkSession, extracts_dir: str, name: str) -> DataFrame:
 # -- ingest -----------------------------------------------------------------
 def _ingest_one(spark, extracts_dir, key, window, store_root) -> DataFrame:
     store = open_store(spark, store_root, "staging")
-    ingest_extract(spark, extracts_dir, store, SPEC_BY_KEY[key], window or ALL_YEARS)
+    ingest_extract(spark, extracts_dir, store, SPEC_BY_KEY[key], window or year_window())
     return store.read(SPEC_BY_KEY[key].target)
 
 
@@ -336,7 +335,7 @@ def ingest_all_extracts(spark: SparkSession, extracts_dir: str, window: YearWind
                         store_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Load the eight extracts in order under one window; one report row per extract."""
     store = open_store(spark, store_root, "staging")
-    reports = pipeline.run_ingest(spark, extracts_dir, store, window or ALL_YEARS, run_id)
+    reports = pipeline.run_ingest(spark, extracts_dir, store, window or year_window(), run_id)
     return reports_frame(spark, reports)
 
 
@@ -345,7 +344,7 @@ def build_marts(spark: SparkSession, extracts_dir: str, window: YearWindow | Non
                 run_id: str | None = None) -> DataFrame:
     """Stage the extracts, then replace every mart from that staging; rows per mart."""
     store = open_store(spark, store_root, "warehouse")
-    pipeline.run_ingest(spark, extracts_dir, store, window or ALL_YEARS, run_id)
+    pipeline.run_ingest(spark, extracts_dir, store, window or year_window(), run_id)
     reports = pipeline.build_marts(spark, store, extracts_dir, store, root_name, run_id)
     return pipeline.mart_reports_frame(spark, reports)
 
@@ -355,7 +354,7 @@ def nightly_run(spark: SparkSession, extracts_dir: str, window: YearWindow | Non
                 run_id: str | None = None) -> DataFrame:
     """Raw extracts to marts in one session; one report row per table written."""
     store = open_store(spark, store_root, "warehouse")
-    rows = pipeline.nightly(spark, extracts_dir, store, window or ALL_YEARS, root_name, run_id)
+    rows = pipeline.nightly(spark, extracts_dir, store, window or year_window(), root_name, run_id)
     return spark.createDataFrame(rows, pipeline.NIGHTLY_SCHEMA)
 
 
@@ -367,7 +366,7 @@ def nightly_totals(spark: SparkSession, extracts_dir: str, window: YearWindow |
                    store_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """The daily run, reported as rows and money per table written; tables without money have null."""
     store = open_store(spark, store_root, "warehouse")
-    written = pipeline.nightly(spark, extracts_dir, store, window or ALL_YEARS, run_id=run_id)
+    written = pipeline.nightly(spark, extracts_dir, store, window or year_window(), run_id=run_id)
     totals = []
     for stage_name, table, rows in written:
         content = store.read(table)
@@ -402,13 +401,12 @@ def merge_movement_batch(store: TableStore, name: str, batch: DataFrame):
     Newer versions replace, new keys insert, stale rows change nothing. Only the
     fiscal years present in the batch are read and rewritten (a table laid out
     by year keeps its other years' folders), and the result is published at
-    once, so replaying a batch or restarting mid-merge leaves the same table.
+    once, so replaying a batch or restarting mid-merge leaves the same table. Batches
+    may be merged at the same time: one that finds a year changed merges again.
     """
     rows = normalize_nulls(batch)
     years = [r[0] for r in rows.select("ANO_EJE").distinct().collect()]   # a handful of years
-    touched = store.read(name).where(F.col("ANO_EJE").isin(years))
-    merged = merge_latest(touched, rows)
-    return store.replace_years(name, merged, years, year_column="ANO_EJE")
+    return store.rewrite(name, lambda touched: merge_latest(touched, rows), years, "ANO_EJE")
 
 
 # -- hierarchies --------------------------------------------------------------
@@ -602,4 +600,4 @@ def ingest_from_specs(spark: SparkSession, extracts_dir: str, spec_file: str, wi
     """Load the tables that a spec file describes; one report row per table."""
     store = open_store(spark, store_root, "staging")
     specs, append = read_specs(spark, spec_file)
-    return reports_frame(spark, pipeline.run_ingest(spark, extracts_dir, store, window or ALL_YEARS, specs=specs, append=append))
+    return reports_frame(spark, pipeline.run_ingest(spark, extracts_dir, store, window or year_window(), specs=specs, append=append))

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.plans import marts
-from erario.plans.ingest import IngestReport, YearWindow, ingest_all
+from erario.plans.ingest import IngestReport, YearWindow, ingest_all, missing_columns, stage
 from erario.plans.specs import SPECS
 from erario.sources.extracts import read_extract
 from erario.sources.store import TableStore
@@ -60,7 +62,8 @@ def run_ingest(spark: SparkSession, extracts_dir: str, store: TableStore, window
                run_id: str | None = None, specs=SPECS, append: bool = False) -> list[IngestReport]:
     """Ingest all extracts in order; with ``run_id``, skip those already finished.
 
-    With ``append``, the window's rows are added to what the staging tables hold.
+    With ``append``, the window's rows are added to what the staging tables hold. The tables remember the
+    run, so it adds nothing twice even if it was stopped right after a table was published.
     """
     if run_id is None:
         return ingest_all(spark, extracts_dir, store, window, specs, append=append)
@@ -68,23 +71,80 @@ def run_ingest(spark: SparkSession, extracts_dir: str, store: TableStore, window
     log.bind(window)
     done = log.finished("ingest")
     ingest_all(spark, extracts_dir, store, window, specs, skip_finished=set(done),
-               on_finished=lambda r: log.mark("ingest", r.table, r.__dict__), append=append)
+               on_finished=lambda r: log.mark("ingest", r.table, r.__dict__), append=append, run_id=run_id)
     done = log.finished("ingest")
     return [IngestReport(**done[s.target]) for s in specs]
 
 
-def staging_totals(store: TableStore, specs=SPECS) -> DataFrame:
-    """Rows and amount per staging table and fiscal year; a table without amounts has null."""
+def backfill_years(spark: SparkSession, extracts_dir: str, store: TableStore, window: YearWindow, name: str,
+                   specs=SPECS) -> list[IngestReport]:
+    """Append the window to the staging tables year by year, each year as a run of its own under ``name``.
+
+    Started again under the same name, it goes on where it stopped; a finished backfill changes nothing.
+    """
+    return [report for year in range(window.first, window.last + 1)
+            for report in run_ingest(spark, extracts_dir, store, YearWindow(year, year), f"{name}-{year:04d}", specs, append=True)]
+
+
+def load_unit_delivery(delivery: Mapping[str, DataFrame], store: TableStore, unit: str | None, window: YearWindow,
+                       specs=SPECS) -> list[IngestReport]:
+    """Stage one executing unit's extracts, replacing only that unit's rows of the shared staging tables.
+
+    ``delivery`` holds the raw extracts by name. Deliveries of different units may be loaded at the same time and
+    in any order. Loading one again, also after a stop, leaves the same rows. Rows of other units are ignored.
+    """
+    reports = []
+    for spec in specs:
+        start = time.time()
+        raw = delivery[spec.source]
+        result = store.replace_years(spec.target, stage(raw, spec, window), [unit], "sec_ejec")
+        reports.append(IngestReport(spec.target, result.rows, len(missing_columns(spec, raw.schema)), time.time() - start))
+    return reports
+
+
+def ingest_as_load(spark: SparkSession, extracts_dir: str, store: TableStore, window: YearWindow, keep: int, specs=SPECS) -> int:
+    """Replace the staging tables and record them as one load, of which the newest ``keep`` stay readable."""
+    run_ingest(spark, extracts_dir, store, window, specs=specs)
+    return _record(store, keep, specs)
+
+
+def restore_earlier_load(store: TableStore, load: int, keep: int, specs=SPECS) -> int:
+    """Bring all staging tables back to an earlier load, which becomes the newest one."""
+    store.restore_load(load)
+    return _record(store, keep, specs)
+
+
+def _record(store: TableStore, keep: int, specs) -> int:
+    number = store.record_load([s.target for s in specs], keep)
+    store.free_storage()
+    return number
+
+
+def staging_totals(store: TableStore, specs=SPECS, read: Callable[[str], DataFrame] | None = None,
+                   by: tuple[str, ...] = ("ano_eje",)) -> DataFrame:
+    """Rows and amount per staging table and fiscal year; a table without amounts has null.
+
+    ``read`` gives a table by name, such as an earlier load's; ``by`` names other columns to group by.
+    """
     totals = None
     for spec in specs:
-        rows = store.read(spec.target)
+        rows = (read or store.read)(spec.target)
         amount = F.col("monto_nacional") if "monto_nacional" in rows.columns else F.lit(None)
-        part = rows.groupBy(F.lit(spec.target).alias("table"), "ano_eje").agg(
+        part = rows.groupBy(F.lit(spec.target).alias("table"), *by).agg(
             F.count(F.lit(1)).alias("rows"), F.sum(amount.cast("decimal(19,2)")).cast("decimal(29,2)").alias("monto"))
         totals = part if totals is None else totals.unionByName(part)
     return totals
 
 
+def load_totals(store: TableStore, specs=SPECS) -> DataFrame:
+    """Staging totals of every load that is still kept; ``current`` marks the newest."""
+    kept = store.kept_loads()
+    return reduce(DataFrame.unionByName, [
+        staging_totals(store, specs, lambda name, load=load: store.read_load(load, name)).select(
+            F.lit(load).alias("load"), "table", "ano_eje", F.lit(load == kept[-1]).alias("current"), "rows", "monto")
+        for load in kept])
+
+
 @dataclass(frozen=True)
 class MartReport:
     table: str
