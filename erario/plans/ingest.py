@@ -83,6 +83,18 @@ def window_predicate(spec: IngestSpec, schema: T.StructType, window: YearWindow)
     return predicate & allow_list_predicate(schema, rest)
 
 
+def listed_texts(spec: IngestSpec, window: YearWindow) -> dict[str, list[str]]:
+    """Per field that the spec filters by a list: the texts that pass. Long windows are left out."""
+    listed = {}
+    for name, values in (spec.filters or {}).items():
+        if values == YEARS_TOKEN:
+            if window.last - window.first < LISTED_YEARS:
+                listed[name] = window.years
+        elif values is not None:
+            listed[name] = [v for v in values if isinstance(v, str)]
+    return listed
+
+
 def missing_columns(spec: IngestSpec, raw_schema: T.StructType) -> list[str]:
     """Staging columns whose raw field does not exist and so load as null."""
     present = {f.name for f in raw_schema.fields}
@@ -122,7 +134,7 @@ def ingest_extract(spark: SparkSession, extracts_dir: str, store: TableStore,
     """
     start = time.time()
     needed = {spec.source_field(c) for c in spec.columns} | set(spec.filters or {})
-    raw = read_extract(spark, extracts_dir, spec.source, needed)
+    raw = read_extract(spark, extracts_dir, spec.source, needed, listed_texts(spec, window))
     if strict:
         from erario.plans.integrity import check_schema
         check_schema(spec, raw.schema)

@@ -9,7 +9,8 @@ dates, logicals) then happens in Spark column expressions, so the per-value work
 stays in the JVM. FoxPro's binary numbers and times are read by NumPy. Memo
 fields are resolved on the executor from the ``.dbt`` or ``.fpt`` file next to the table.
 Only the fields asked for are cut out; a missing memo file or an unknown field type is an
-error only when such a field is among them.
+error only when such a field is among them. Records can be chosen by the texts that a field may
+hold: the others are dropped by their raw bytes, before anything is cut or decoded.
 
 Deleted records (flag ``*``) are skipped, and so is a record slot holding the
 end-of-file mark ``0x1A``: the header's record count is trusted, which keeps the
@@ -19,7 +20,9 @@ an error.
 
 from __future__ import annotations
 
+import json
 import struct
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
@@ -76,8 +79,11 @@ class DbfHeader:
 
 def _open(path: str):
     import pyarrow.fs as pafs
-    fs, inner = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-    return fs, inner
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return pafs.FileSystem.from_uri("file://" + path)
+    # Hadoop writes local addresses with one slash too, and has names of its own for S3's.
+    return pafs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + "://" + ("/" if scheme == "file" else "") + rest.lstrip("/"))
 
 
 def read_header(path: str) -> DbfHeader:
@@ -136,6 +142,15 @@ def _times(cut: np.ndarray) -> pa.Array:
     return pa.array((day - EPOCH_DAY) * 86_400_000_000 + ms * 1000, mask=blank).cast(pa.timestamp("us"))
 
 
+def _patterns(field: DbfField, values: Sequence[str]) -> np.ndarray | None:
+    """The bytes of a text field that holds one of ``values``; None if they cannot be told from others."""
+    if field.kind != "C" or any("\N{REPLACEMENT CHARACTER}" in v for v in values):
+        return None
+    stored = [v.encode("cp1252", "ignore") for v in values if v == v.encode("cp1252", "ignore").decode("cp1252")]
+    padded = [v.ljust(field.length) for v in stored if len(v) <= field.length]
+    return np.frombuffer(b"".join(padded), np.uint8).reshape(len(padded), field.length)
+
+
 class DbfPartition(InputPartition):
     def __init__(self, start: int, end: int):
         super().__init__((start, end))
@@ -144,9 +159,11 @@ class DbfPartition(InputPartition):
 
 
 class DbfReader(DataSourceReader):
-    def __init__(self, path: str, header: DbfHeader, split_records: int):
+    def __init__(self, path: str, header: DbfHeader, split_records: int,
+                 keep: Sequence[tuple[DbfField, Sequence[str]]] = ()):
         self.path = path
         self.header = header
+        self.keep = [(f, p) for f, values in keep if (p := _patterns(f, values)) is not None]
         self.split_records = max(1, split_records)
 
     def partitions(self):
@@ -167,6 +184,10 @@ class DbfReader(DataSourceReader):
         block = block.reshape(count, h.record_length)
         flags = block[:, 0]
         block = block[(flags != DELETED) & (flags != END_OF_FILE)]
+        for field, patterns in self.keep:
+            cut = block[:, field.offset: field.offset + field.length]
+            cut = np.where(cut == 0, ord(" "), cut)
+            block = block[np.any([(cut == p).all(axis=1) for p in patterns], axis=0)] if len(patterns) else block[:0]
         memo = _MemoFile(self.path, h.memo_suffix) if any(f.kind == "M" for f in h.fields) else None
         for start in range(0, len(block), BATCH_RECORDS):
             part = block[start:start + BATCH_RECORDS]
@@ -224,7 +245,10 @@ class _MemoFile:
 
 
 class DbfDataSource(DataSource):
-    """``spark.read.format("dbf").option("splitRecords", n).option("fields", "A,B").load(path)``."""
+    """``spark.read.format("dbf").option("splitRecords", n).option("fields", "A,B").load(path)``.
+
+    The option ``keep`` is a JSON object of text fields and the values that records may have there.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -239,10 +263,12 @@ class DbfDataSource(DataSource):
 
     def reader(self, schema):
         header = self._header()
+        every = {f.name: f for f in read_header(self.options["path"]).fields}
+        keep = [(every[name], values) for name, values in json.loads(self.options.get("keep", "{}")).items()]
         split = self.options.get("splitRecords")
         if split is None:
             split = max(1, DEFAULT_SPLIT_BYTES // max(1, header.record_length))
-        return DbfReader(self.options["path"], header, int(split))
+        return DbfReader(self.options["path"], header, int(split), keep)
 
 
 def _text(raw: Column) -> Column:
@@ -283,9 +309,14 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(DbfDataSource)
 
 
-def read_dbf(spark: SparkSession, path: str, split_records: int | None = None,
-             fields: list[str] | None = None) -> DataFrame:
-    """A dBASE or FoxPro file as typed rows; ``fields`` names those to read (default: all)."""
+def read_dbf(spark: SparkSession, path: str, split_records: int | None = None, fields: list[str] | None = None,
+             keep: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """A dBASE or FoxPro file as typed rows; ``fields`` names those to read (default: all).
+
+    ``keep`` gives texts that a field may hold, such as fiscal years; records with others are not decoded. It
+    only saves work: a field that is not text, or some unusual bytes, may let further records through, so
+    filter the rows as well.
+    """
     header = read_header(path).select(fields)
     columns = [decode_field(f) for f in header.fields]
     register(spark)
@@ -294,4 +325,6 @@ def read_dbf(spark: SparkSession, path: str, split_records: int | None = None,
         reader = reader.option("fields", ",".join(fields))
     if split_records is not None:
         reader = reader.option("splitRecords", str(split_records))
+    if keep:
+        reader = reader.option("keep", json.dumps({name: list(values) for name, values in keep.items()}))
     return reader.load(path).select(*columns)

@@ -7,6 +7,8 @@ folders named ``<name>.parquet`` (or just ``<name>``) are read directly;
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 EXTRACTS = ("certificado", "certificado_fase", "certificado_secuencia", "certificado_meta",
@@ -20,10 +22,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_extract(spark: SparkSession, folder: str, name: str, fields: set[str] | None = None) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, name: str, fields: set[str] | None = None,
+                 keep: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` (Parquet, or a dBASE file).
 
-    Of a dBASE file, only those of ``fields`` that it has are read; Parquet scans are pruned by Spark.
+    Of a dBASE file, only those of ``fields`` that it has are read, and records whose fields hold other texts
+    than ``keep`` lists may be left out. Parquet scans are pruned by Spark.
     """
     base = folder.rstrip("/")
     parquet = f"{base}/{name}.parquet"
@@ -32,8 +36,9 @@ def read_extract(spark: SparkSession, folder: str, name: str, fields: set[str] |
     dbf = f"{base}/{name}.dbf"
     if _exists(spark, dbf):
         from erario.sources.dbf import read_dbf, read_header
-        wanted = [f.name for f in read_header(dbf).fields if fields is None or f.name in fields]
-        return read_dbf(spark, dbf, fields=wanted)
+        present = [f.name for f in read_header(dbf).fields]
+        return read_dbf(spark, dbf, fields=[f for f in present if fields is None or f in fields],
+                        keep={f: values for f, values in (keep or {}).items() if f in present})
     plain = f"{base}/{name}"
     if _exists(spark, plain):
         return spark.read.parquet(plain)

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.csv as pa_csv
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,10 +70,11 @@ def query_to_table(spark: SparkSession, store: TableStore, target: str, query: s
 
 
 NULL_MARK = "\\N"
+FILE_ROWS = 50_000
 
 
-def write_bulk_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of bulk-load CSV files, each with a header line.
+def write_bulk_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as a folder of bulk-load CSV files of up to ``file_rows`` rows, each with a header line.
 
     UTF-8, line feeds, commas; null is a bare ``\\N`` and empty text an empty field. Fields that hold a comma, a
     quote, a line break or the text ``\\N`` itself are quoted, with inner quotes doubled.
@@ -85,14 +86,18 @@ def write_bulk_csv(df: DataFrame, path: str) -> None:
 
     line = F.concat_ws(",", *[field(F.col(f"`{c}`").cast("string")) for c in df.columns])
     header = F.concat_ws(",", *[field(F.lit(c)) for c in df.columns])
-    # The lower 33 bits of this id count the rows of a partition, and each partition becomes one file.
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # The lower 33 bits of this id count the rows of a partition, which is written to one file after another.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % file_rows == 0
+    written = Observation()
     (df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("value"))
-     .write.mode("errorifexists").option("lineSep", "\n").text(path))
+     .observe(written, F.count(F.lit(1)).alias("rows"))
+     .write.mode("errorifexists").option("lineSep", "\n").option("maxRecordsPerFile", file_rows).text(path))
+    if not written.get.get("rows"):
+        df.sparkSession.range(1, numPartitions=1).select(header).write.mode("append").text(path)
 
 
 def read_bulk_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read bulk-load CSV files back with the table's own schema, one file per task.
+    """Read bulk-load CSV files back with the table's own schema; a task holds one file of limited rows at a time.
 
     Spark's own CSV reader takes a quoted ``\\N`` for null too, so the files are parsed with Arrow.
     """

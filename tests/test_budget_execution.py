@@ -121,3 +121,15 @@ def test_restart_with_another_window_is_refused(spark, sf_dir, tmp_path):
     pipeline.run_ingest(spark, sf_dir, store, YearWindow(2024, 2024), "nightly", specs=())
     with pytest.raises(ValueError):
         pipeline.run_ingest(spark, sf_dir, store, ALL_YEARS, "nightly", specs=())
+
+
+def test_bulk_csv_files_stay_small_and_have_headers(spark, tmp_path):
+    """Texts that look like other records are made up for the test."""
+    table = spark.range(0, 1000, 1, 3).selectExpr("id", "concat('a\n', id, ',\"b\"') AS text")
+    write_bulk_csv(table, str(tmp_path / "many"), file_rows=100)
+    files = sorted((tmp_path / "many").glob("part-*"))
+    assert len(files) == 12 and all(f.read_text().startswith("id,text\n") for f in files)
+    assert Counter(map(tuple, read_bulk_csv(spark, str(tmp_path / "many"), table.schema).collect())) == Counter(map(tuple, table.collect()))
+    write_bulk_csv(table.where("id < 0"), str(tmp_path / "none"))
+    assert "".join(f.read_text() for f in (tmp_path / "none").glob("part-*")) == "id,text\n"
+    assert read_bulk_csv(spark, str(tmp_path / "none"), table.schema).count() == 0

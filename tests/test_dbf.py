@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.functions.text import decode_cp1252
-from erario.sources.dbf import read_dbf, read_header
+from erario.sources.dbf import DbfPartition, DbfReader, read_dbf, read_header
 
 FIELDS = [("CODE", "C", 6, 0), ("AMOUNT", "N", 12, 2), ("COUNT", "N", 5, 0),
           ("DAY", "D", 8, 0), ("OK", "L", 1, 0)]
@@ -128,3 +128,30 @@ def test_only_fields_asked_for_can_fail(spark):
         read_dbf(spark, path, fields=["OTHER"])
     with pytest.raises(Exception, match="fpt"):
         read_dbf(spark, path, fields=["NOTE"]).collect()
+
+
+def test_records_are_dropped_before_decoding():
+    """Made-up records whose codes are padded with blanks or NULs, or hold bytes beyond ASCII."""
+    codes = [b"2023", b"2024", b"2024\x00", b"2025  ", b"\x80uro", b"", b"20", b" 2024"]
+    path = build([(b" ", [c, b"1", b"1", b"", b""]) for c in codes], _path())
+    header = read_header(path)
+
+    def cut(*values):
+        reader = DbfReader(path, header, 100, [(header.fields[0], values)])
+        return [bytes(v.as_py()).rstrip(b" \x00") for b in reader.read(DbfPartition(0, len(codes))) for v in b["CODE"]]
+
+    assert cut("2024") == [b"2024", b"2024"]
+    assert cut("€uro", "2025", "too long for it", "日本") == [b"2025", b"\x80uro"]
+    assert cut() == []
+    assert len(cut("\ufffd")) == len(codes)
+
+
+def test_ingest_reads_only_the_windows_records(spark):
+    """An amount that cannot be decoded stands in a year outside the window."""
+    from erario.sources.extracts import read_extract
+    path = build([(b" ", [b"2023", b"broken", b"1", b"", b""]), (b" ", [b"2024", b"5.00", b"2", b"", b""])], _path())
+    folder = path.rsplit("/", 1)[0]
+    assert [tuple(r) for r in read_extract(spark, folder, "t", {"CODE", "AMOUNT"}, {"CODE": ["2024"], "OTHER": ["x"]}).collect()] == [
+        ("2024", Decimal("5.00"))]
+    with pytest.raises(Exception):
+        read_extract(spark, folder, "t").collect()
