@@ -7,6 +7,7 @@ a join.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.functions.joins import broadcast_if_small, key_id, row_digest
-from erario.functions.nulls import normalize_nulls, null_if_token
+from erario.functions.nulls import NULL_TOKENS, normalize_nulls, null_if_token
 from erario.plans.specs import SPECS, IngestSpec, staging_type
 
 MONEY = T.DecimalType(29, 2)
@@ -225,3 +226,32 @@ def split_valid(raw_movements: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine = flagged.where(F.col("_reason").isNotNull()).select(
         *MOVEMENT_KEY, F.col("NUM_RECORD").alias("num_record"), F.col("_reason").alias("reason"))
     return valid, quarantine
+
+
+PROFILE_SCHEMA = "table string, field string, type string"
+
+
+def extract_profile(spark: SparkSession, extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """Counts, exact distinct values, range and length of every field of the extracts; empty extracts list theirs too.
+
+    Each field's values are counted before anything else, so a value costs one row however often it occurs, and
+    the range and length come from the same pass. Text orders by code point, numbers by value.
+    """
+    fields = [(table, f.name, f.dataType.simpleString()) for table, rows in extracts.items() for f in rows.schema.fields]
+    counted = []
+    for table, rows in extracts.items():
+        values = F.array(*[F.struct(
+            F.lit(f.name).alias("field"), F.col(f.name).cast("string").alias("value"),
+            (F.col(f.name) if isinstance(f.dataType, T.NumericType) else F.lit(None)).cast("decimal(38,18)").alias("number"))
+            for f in rows.schema.fields])
+        counted.append(rows.select(F.inline(values)).groupBy(F.lit(table).alias("table"), "field", "value", "number").agg(
+            F.count(F.lit(1)).alias("n")))
+    present = F.when(F.col("value").isNotNull(), F.struct("number", "value"))
+    found = reduce(DataFrame.unionByName, counted).groupBy("table", "field").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value").isin(*NULL_TOKENS), F.col("n"))).alias("tokens"), F.count("value").alias("distinct_values"),
+        F.min(present)["value"].alias("min_value"), F.max(present)["value"].alias("max_value"), F.max(F.length("value")).alias("max_length"))
+    text = F.col("type") == "string"
+    return (spark.createDataFrame(fields, PROFILE_SCHEMA).join(found, ["table", "field"], "left")
+            .fillna(0, ["rows", "nulls", "tokens", "distinct_values"])
+            .withColumn("max_length", F.when(text, F.col("max_length"))))

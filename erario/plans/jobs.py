@@ -601,3 +601,30 @@ def ingest_from_specs(spark: SparkSession, extracts_dir: str, spec_file: str, wi
     store = open_store(spark, store_root, "staging")
     specs, append = read_specs(spark, spec_file)
     return reports_frame(spark, pipeline.run_ingest(spark, extracts_dir, store, window or year_window(), specs=specs, append=append))
+
+
+def unpaid_accruals(spark: SparkSession, extracts_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Accrued spending not fully paid at a closing date."""
+    return reports.unpaid_accruals(read_extract(spark, extracts_dir, "expediente_fase"), as_of)
+
+
+def accrued_as_reported(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Accrued totals per unit and year as they stood at past month ends."""
+    return reports.accrued_as_reported(read_extract(spark, extracts_dir, "expediente_secuencia"))
+
+
+def funding_cases(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Certificates and spending files that fund one another, with certified and accrued money per case."""
+    return reports.funding_cases(*_raw(spark, extracts_dir, "certificado_secuencia", "expediente_secuencia", "expediente_fase"))
+
+
+def accrual_mart_reconciliation(spark: SparkSession, extracts_dir: str, window: YearWindow = YearWindow(2019, 2025)) -> DataFrame:
+    """Why the accrued-spending mart's total differs from the accrued lines."""
+    return marts.accrual_mart_reconciliation(
+        *(staged(spark, extracts_dir, key, window) for key in ("expediente_secuencia", "expediente", "expediente_fase", "expediente_meta")),
+        catalog(spark, extracts_dir, "clasificador"))
+
+
+def extract_profile(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Types, nulls, distinct values, range and length of every raw field."""
+    return integrity.extract_profile(spark, _extracts(spark, extracts_dir))

@@ -326,3 +326,36 @@ def mart_key_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
             .select(F.lit(mart).alias("mart"), F.lit(field).alias("field"), "*")
         report = part if report is None else report.union(part)
     return report
+
+
+def accrual_mart_reconciliation(expediente_secuencia: DataFrame, expediente: DataFrame, expediente_fase: DataFrame,
+                                expediente_meta: DataFrame, clasificador: DataFrame) -> DataFrame:
+    """Accrued lines per fiscal year by what becomes of them in the accrued-spending mart, and the rows they make there.
+
+    Takes the mart's own inputs. Every join partner is reduced to counts per key, so no line is multiplied.
+    """
+    in_accrual = (F.col("ciclo") == "G") & (F.col("fase") == "D")
+    year = F.col("ano_eje").try_cast("int")
+    timely = F.coalesce(F.year("fecha_mod"), year) == year
+    file, phase, line = ["ano_eje", "expediente"], ["ano_eje", "expediente", "secuencia"], ["ano_eje", "expediente", "secuencia", "correlativo"]
+    moves = (expediente_secuencia.where(in_accrual)
+             .select(*line, "sec_ejec", "cod_doc", "num_doc", "fecha_autorizacion", timely.alias("timely")).distinct()
+             .groupBy(*line).agg(F.count(F.when(F.col("timely"), 1)).alias("moves")))
+    areas = expediente.groupBy(*file).agg(F.count_distinct(F.coalesce("sec_area", F.lit(DEFAULT_AREA))).alias("areas"))
+    budget = F.coalesce(F.col("fuente_financ") != EXCLUDED_SOURCE, F.lit(False))
+    phases = expediente_fase.groupBy(*phase).agg(
+        F.count(F.when(budget, 1)).alias("budget"), F.count(F.when(budget, F.col("certificado"))).alias("certified"))
+    codes = broadcast_if_small(clasificador.groupBy(F.col("codigo_siaf").alias("id_clasificador")).agg(
+        F.count_distinct(F.struct("cod_clasif")).alias("codes")))
+    lines = expediente_meta.where(in_accrual).groupBy(*line, "id_clasificador").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("monto_nacional").alias("monto"))
+    made = F.col("moves") * F.coalesce("areas", F.lit(1)) * F.col("certified") * F.coalesce("codes", F.lit(1))
+    outcome = (F.when(F.col("moves").isNull(), "no movement").when(F.col("moves") == 0, "late")
+               .when(F.col("budget").isNull(), "no phase").when(F.col("budget") == 0, "source")
+               .when(F.col("certified") == 0, "certificate").when(made == 1, "once").otherwise("repeated"))
+    rows = (lines.join(moves, line, "left").join(phases, phase, "left").join(areas, file, "left").join(codes, "id_clasificador", "left")
+            .withColumn("outcome", outcome).withColumn("made", F.when(F.col("outcome").isin("once", "repeated"), made)))
+    return rows.groupBy("ano_eje", "outcome").agg(
+        F.sum("lines").alias("lines"), F.sum("monto").cast(T.DecimalType(29, 2)).alias("monto"),
+        F.coalesce(F.sum(F.col("made") * F.col("lines")), F.lit(0)).alias("mart_rows"),
+        F.sum(F.col("monto") * F.col("made").cast("decimal(9,0)")).cast(T.DecimalType(29, 2)).alias("mart_monto"))

@@ -8,13 +8,14 @@ of all movements arrives at the join as a handful of partial sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.functions.joins import broadcast_if_small, distinct_rows
-from erario.functions.nulls import null_if_token
-from erario.operators.versions import current_movements
+from erario.functions.nulls import normalize_nulls, null_if_token
+from erario.operators.graph import connected_components
+from erario.operators.versions import MOVEMENT_KEY, VERSION_ORDER, current_movements
 from erario.plans.marts import CERTIFIED_DOC_CODES, DEFAULT_AREA
 
 PHASE_KEY = ["ANO_EJE", "SEC_EJEC", "EXPEDIENTE", "CICLO", "FASE", "SECUENCIA"]
@@ -421,3 +422,87 @@ def split_purchase_candidates(expediente_fase: DataFrame, limit: str = "40000.00
         F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"), F.col("EXPEDIENTE").alias("expediente"),
         F.col("SECUENCIA").alias("secuencia"), F.col("RUC").alias("ruc"), F.col("MEJOR_FECH").alias("fecha"),
         F.col("MONTO_NACI").alias("monto"), "purchases", "total")
+
+
+def unpaid_accruals(expediente_fase: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
+    """Accrued spending that payments up to a closing date do not cover, with its supplier and age in days."""
+    phases = distinct_rows(
+        expediente_fase.where((F.col("CICLO") == "G") & F.coalesce(F.col("MEJOR_FECH") <= F.lit(as_of).cast("date"), F.lit(True))),
+        ["ANO_EJE", "SEC_EJEC", "EXPEDIENTE", "SECUENCIA", "SECUENCIA_", "FASE", "RUC", "MEJOR_FECH", "MONTO_NACI"])
+    document = ["ANO_EJE", "SEC_EJEC", "EXPEDIENTE"]
+    owed = phases.where("FASE = 'D'").groupBy(*document, "SECUENCIA").agg(
+        F.min(null_if_token("RUC")).alias("ruc"), F.sum("MONTO_NACI").alias("accrued"), F.min("MEJOR_FECH").alias("since"))
+    payments = phases.where("FASE = 'G'").groupBy(*document, F.col("SECUENCIA_").alias("SECUENCIA")).agg(F.sum("MONTO_NACI").alias("paid"))
+    zero = F.lit(0).cast(MONEY)
+    both = (owed.join(payments, [*document, "SECUENCIA"], "left")
+            .withColumn("accrued", F.coalesce(F.col("accrued").cast(MONEY), zero))
+            .withColumn("paid", F.coalesce(F.col("paid").cast(MONEY), zero)).where("accrued > paid"))
+    return both.select(
+        F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"), F.col("EXPEDIENTE").alias("expediente"),
+        F.col("SECUENCIA").alias("secuencia"), "ruc", "accrued", "paid", (F.col("accrued") - F.col("paid")).cast(DIFF).alias("unpaid"),
+        F.date_diff(F.lit(as_of).cast("date"), "since").alias("days"))
+
+
+def accrued_as_reported(movements: DataFrame) -> DataFrame:
+    """Accrued totals per unit and fiscal year as they stood at the end of each month that brought new rows.
+
+    A movement's version that wins a month is compared with the one before, so each month holds only
+    changes, and running sums over the months give the totals.
+    """
+    rows = normalize_nulls(movements.where("CICLO = 'G' AND FASE = 'D'").select(
+        *MOVEMENT_KEY, "FECHA_CREA", *VERSION_ORDER))
+    month = F.last_day(F.coalesce("FECHA_MODI", "FECHA_CREA")).alias("month_end")
+    won = rows.groupBy(*MOVEMENT_KEY, month).agg(F.max(F.struct(*VERSION_ORDER)).alias("best"))
+    upto = Window.partitionBy(*MOVEMENT_KEY).orderBy(F.col("month_end").asc_nulls_first())
+    won = won.withColumn("best", F.max("best").over(upto.rowsBetween(Window.unboundedPreceding, 0)))
+    won = won.withColumn("now", F.col("best.MONTO_NACI")).withColumn("was", F.lag("now").over(upto)).withColumn(
+        "new", (F.row_number().over(upto) == 1).cast("long"))
+    zero = F.lit(0).cast("decimal(19,2)")
+    changes = won.groupBy("ANO_EJE", "SEC_EJEC", "month_end").agg(
+        F.sum("new").alias("movements"), F.sum(F.coalesce("now", zero) - F.coalesce("was", zero)).alias("monto"),
+        F.sum(F.col("now").isNotNull().cast("long") - F.col("was").isNotNull().cast("long")).alias("amounts"))
+    before = Window.partitionBy("ANO_EJE", "SEC_EJEC").orderBy(F.col("month_end").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    total = {c: F.sum(c).over(before) for c in ("movements", "monto", "amounts")}
+    return (changes.select("ANO_EJE", "SEC_EJEC", "month_end", total["movements"].alias("movements"),
+                           F.when(total["amounts"] > 0, total["monto"]).cast(MONEY).alias("monto"))
+            .where("month_end IS NOT NULL")
+            .select(F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"), "month_end", "movements", "monto"))
+
+
+def funding_cases(certificado_secuencia: DataFrame, movements: DataFrame, expediente_fase: DataFrame) -> DataFrame:
+    """Certificates and spending files that fund one another, as closed cases with certified and accrued money.
+
+    Documents are summed one by one before they meet their case.
+    """
+    unit = ["ANO_EJE", "SEC_EJEC"]
+    links = normalize_nulls(expediente_fase.select(*unit, "CERTIFICAD", "EXPEDIENTE")).distinct()
+    certified = (normalize_nulls(certificado_secuencia.select(*unit, "CERTIFICAD", "COD_DOC", "MONTO_NACI"))
+                 .groupBy(*unit, F.col("CERTIFICAD").alias("code")).agg(
+                     F.sum(F.when(F.col("COD_DOC").isin(*CERTIFIED_DOC_CODES), F.col("MONTO_NACI"))).alias("certified")))
+    spent = (current_movements(movements, []).groupBy(*unit, F.col("EXPEDIENTE").alias("code")).agg(
+        F.sum(F.when((F.col("CICLO") == "G") & (F.col("FASE") == "D"), F.col("MONTO_NACI"))).alias("accrued")))
+
+    def node(kind: str, code: str) -> Column:
+        """Text that orders nothing but tells documents apart; lengths keep parts from running together."""
+        parts = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in (*unit, code)]
+        return F.concat(F.lit(kind), *parts)
+
+    def documents(kind: str, field: str, sums: DataFrame, amount: str) -> DataFrame:
+        linked = links.select(*unit, F.col(field).alias("code"), F.lit(None).cast("decimal(29,2)").alias(amount))
+        return (sums.unionByName(linked).where("code IS NOT NULL").groupBy(*unit, "code").agg(F.sum(amount).alias(amount))
+                .withColumn("node", node(kind, "code")).withColumn("kind", F.lit(kind)))
+
+    found = (documents("certificate", "CERTIFICAD", certified, "certified")
+             .unionByName(documents("file", "EXPEDIENTE", spent, "accrued"), allowMissingColumns=True))
+    edges = links.where("CERTIFICAD IS NOT NULL AND EXPEDIENTE IS NOT NULL").select(
+        node("certificate", "CERTIFICAD").alias("a"), node("file", "EXPEDIENTE").alias("b"))
+    code = {kind: F.when(F.col("kind") == kind, F.col("code")) for kind in ("certificate", "file")}
+    cases = (found.join(connected_components(edges), "node", "left")
+             .groupBy(*unit, F.coalesce("root", "node").alias("case")).agg(
+                 F.min(code["certificate"]).alias("first_certificado"), F.min(code["file"]).alias("first_expediente"),
+                 F.count(code["certificate"]).alias("certificates"), F.count(code["file"]).alias("files"),
+                 F.sum("certified").cast(MONEY).alias("certified"), F.sum("accrued").cast(MONEY).alias("accrued")))
+    zero = F.lit(0).cast(MONEY)
+    return cases.select(F.col("ANO_EJE").alias("ano_eje"), F.col("SEC_EJEC").alias("sec_ejec"), "first_certificado", "first_expediente",
+                        "certificates", "files", "certified", "accrued",
+                        (F.coalesce("certified", zero) - F.coalesce("accrued", zero)).cast(DIFF).alias("balance"))
