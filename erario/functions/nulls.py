@@ -17,18 +17,30 @@ def null_if_token(col: Column | str) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_if_token_sql(name: str) -> str:
+    """:func:`null_if_token` of the column ``name`` as a SQL expression."""
+    tokens = ", ".join("'" + t.replace("\\", "\\\\") + "'" for t in NULL_TOKENS)
+    return f"CASE WHEN {_quoted(name)} NOT IN ({tokens}) THEN {_quoted(name)} END"
+
+
 def normalize_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Turn null tokens into null in every string column (or those listed).
 
     Non-string columns pass through; names and order are kept. Matching is
-    exact, so ``' '`` and ``'none'`` stay as they are.
+    exact, so ``' '`` and ``'none'`` stay as they are. Wide tables are projected
+    by SQL text, which takes one call to Spark where columns take several each.
     """
     wanted = set(columns) if columns is not None else None
-    out = []
-    for field in df.schema.fields:
-        name = field.name
-        if isinstance(field.dataType, T.StringType) and (wanted is None or name in wanted):
-            out.append(null_if_token(F.col(name)).alias(name))
-        else:
-            out.append(F.col(name))
-    return df.select(*out)
+    return df.selectExpr(*[
+        f"{null_if_token_sql(f.name)} AS {_quoted(f.name)}"
+        if isinstance(f.dataType, T.StringType) and (wanted is None or f.name in wanted) else _quoted(f.name)
+        for f in df.schema.fields])
+
+
+def cast_columns(df: DataFrame, target: T.StructType) -> DataFrame:
+    """The columns of ``target`` by name and in its order, cast to its types."""
+    return df.selectExpr(*[f"CAST({_quoted(f.name)} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in target.fields])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from erario.functions.nulls import normalize_nulls
+from erario.functions.nulls import cast_columns, normalize_nulls
 from erario.operators.filters import allow_list_predicate
 from erario.plans.specs import SPECS, YEARS_TOKEN, IngestSpec, staging_schema
 from erario.sources.extracts import read_extract
@@ -106,12 +106,10 @@ def stage(raw: DataFrame, spec: IngestSpec, window: YearWindow) -> DataFrame:
     predicate = window_predicate(spec, raw.schema, window)
     present = {f.name for f in raw.schema.fields}
     target = staging_schema(spec, raw.schema)
-    projected = raw.where(predicate).select(*[
-        (F.col(spec.source_field(f.name)) if spec.source_field(f.name) in present
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in target.fields])
-    normalized = normalize_nulls(projected)
-    return normalized.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+    projected = raw.where(predicate).selectExpr(*[
+        f"`{spec.source_field(f.name)}` AS `{f.name}`" if spec.source_field(f.name) in present
+        else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in target.fields])
+    return cast_columns(normalize_nulls(projected), target)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from erario.functions.joins import join_null_safe
 from erario.plans import marts
 from erario.plans.ingest import YearWindow, stage
 from erario.plans.specs import SPEC_BY_KEY
+from erario.session import ensure_checkpoint_dir
 from erario.sources.store import TableStore
 
 Reader = Callable[[str], DataFrame]
@@ -73,12 +74,15 @@ def refresh_marts(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_s
     ``batch`` holds raw rows of ``certificado_secuencia``, ``expediente_secuencia`` or both. Started again under the
     same ``run_id`` after a stop, the batch is not added twice and the marts end up right. Batches may overlap.
     """
+    ensure_checkpoint_dir(staging.spark)
     for key, raw in batch.items():
         new = stage(raw, SPEC_BY_KEY[key], window)
         staging.append(key, new, run_id=run_id)
-        for mart in DOCUMENT_MARTS:
-            if mart.movements == key:
-                _refresh(staging, catalogs, mart_store, mart, new.select("ano_eje", mart.document).distinct())
+        concerned = [mart for mart in DOCUMENT_MARTS if mart.movements == key]
+        # The documents are looked up many times, the batch is read twice.
+        documents = new.select("ano_eje", concerned[0].document).distinct().checkpoint()
+        for mart in concerned:
+            _refresh(staging, catalogs, mart_store, mart, documents)
 
 
 def _refresh(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_store: TableStore, mart: DocumentMart,

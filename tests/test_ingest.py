@@ -17,11 +17,20 @@ from conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 @pytest.mark.parametrize("key", [s.key for s in SPECS])
 def test_ingest_matches_sql(spark, sf_dir, key):
-    df = getattr(jobs, f"ingest_{key}")(spark, sf_dir)
+    df = getattr(jobs, f"ingest_{key}")(spark, sf_dir, ALL_YEARS)
     assert df.columns == list(SPEC_BY_KEY[key].columns)
     assert_same_rows(rows_of_spark(df), rows_of_sql(duck(sf_dir), reference_sql(f"ingest_{key}")))
 
 
+def test_jobs_load_the_last_three_years_unless_told_otherwise(spark, sf_dir):
+    window = year_window()
+    loaded = jobs.ingest_certificado_fase(spark, sf_dir).select("ano_eje").distinct().collect()
+    held = spark.read.parquet(f"{sf_dir}/certificado_fase.parquet").select("ANO_EJE").distinct().collect()
+    assert {r[0] for r in loaded} == {r[0] for r in held} & set(window.years)
+    report = {r.table: r.rows_loaded for r in jobs.ingest_all_extracts(spark, sf_dir).collect()}
+    assert report == {r.table: r.rows_loaded for r in jobs.ingest_all_extracts(spark, sf_dir, window).collect()}
+
+
 def test_null_columns_per_extract(spark, sf_dir):
     counts = [len(missing_columns(s, spark.read.parquet(f"{sf_dir}/{s.source}.parquet").schema))
               for s in SPECS]
