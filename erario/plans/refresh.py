@@ -72,7 +72,7 @@ def refresh_marts(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_s
     """Add a batch of raw movements to staging and bring the three marts up to date.
 
     ``batch`` holds raw rows of ``certificado_secuencia``, ``expediente_secuencia`` or both. Started again under the
-    same ``run_id`` after a stop, the batch is not added twice and the marts end up right. Batches may overlap.
+    same ``run_id`` after a stop, it goes on with the tables that it had not published yet. Batches may overlap.
     """
     ensure_checkpoint_dir(staging.spark)
     for key, raw in batch.items():
@@ -82,11 +82,12 @@ def refresh_marts(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_s
         # The documents are looked up many times, the batch is read twice.
         documents = new.select("ano_eje", concerned[0].document).distinct().checkpoint()
         for mart in concerned:
-            _refresh(staging, catalogs, mart_store, mart, documents)
+            if run_id not in mart_store.finished_runs(mart.name):
+                _refresh(staging, catalogs, mart_store, mart, documents, run_id)
 
 
 def _refresh(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_store: TableStore, mart: DocumentMart,
-             documents: DataFrame) -> None:
+             documents: DataFrame, run_id: str) -> None:
     years = [r[0] for r in documents.select("ano_eje").distinct().collect()]
     if not years:
         return
@@ -101,7 +102,7 @@ def _refresh(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_store:
         others = join_null_safe(rows, named, [mart.year, mart.number], "left_anti")
         return others.unionByName(mart.build(touched, catalogs))
 
-    mart_store.rewrite(mart.name, change, years, mart.year)
+    mart_store.rewrite(mart.name, change, years, mart.year, run_id)
 
 
 def mart_totals(read: Reader) -> DataFrame:
