@@ -42,8 +42,6 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float = 0.5, c
         rows = (_by_group(rows, open_groups.select(*keys, "_lo", "_hi"), keys, count)
                 .where((F.col("_lo").isNull() | (F.col("_v") > F.col("_lo")))
                        & (F.col("_hi").isNull() | (F.col("_v") < F.col("_hi")))).drop("_lo", "_hi"))
-        if found is not None:
-            rows = rows.checkpoint()        # few are left, and every later round reads them
         shares = [i / cuts for i in range(cuts + 1)]
         cut = rows.groupBy(*keys).agg(F.array_distinct(F.percentile_approx("_v", shares, 20 * cuts)).alias("_cuts"))
         cut = join_null_safe(open_groups, cut, keys).checkpoint()
