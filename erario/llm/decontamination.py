@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from erario.llm.common import text_key
 
-# Word offsets that a seed compares. Each mask alone hits every run of 13 words of which 11 agree.
+# Word offsets that a seed compares. Each mask alone hits every run of 13 words of which 11 agree, and together
+# they hit every item of 12 words of which 10 agree.
 MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
+# Together they hit every item of 8 to 11 words that agrees in 80%. Shorter items are compared whole.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4))
+SHORT_ITEM, WHOLE_ITEM = 11, 7
 OVERLAP_WORDS = 13
 MIN_AGREEMENT = 0.8
 # Benchmark words per block. One block's seeds are broadcast: about 100 bytes for each word and mask.
@@ -27,13 +31,19 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seed(hashes: Column, at: Column, mask: int, offsets: tuple[int, ...]) -> Column:
-    picked = [F.get(hashes, at + o) for o in offsets]
-    return F.when(picked[-1].isNotNull(), F.xxhash64(F.lit(mask), *picked))
+def masks_for(length: int) -> tuple[tuple[int, ...], ...]:
+    """The masks that find an item of ``length`` words."""
+    return MASKS if length > SHORT_ITEM else SHORT_MASKS if length > WHOLE_ITEM else (tuple(range(length)),)
 
 
-def _seeds(hashes: Column, at: Column) -> Column:
-    return F.array(*[_seed(hashes, at, i, offsets) for i, offsets in enumerate(MASKS)])
+def _seeds(hashes: Column, at: Column, masks: list[tuple[int, ...]], fits: Column | None = None) -> Column:
+    """Hashes of the words that each mask picks from ``at`` on; null beyond the end and for masks not in ``fits``."""
+    found = []
+    for i, offsets in enumerate(masks):
+        picked = [F.get(hashes, at + o) for o in offsets]
+        used = picked[-1].isNotNull() if fits is None else picked[-1].isNotNull() & F.array_contains(fits, i)
+        found.append(F.when(used, F.xxhash64(F.lit(i), *picked)))
+    return F.array(*found)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -43,27 +53,31 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     They overlap if, around a seed hit, 13 aligned words in a row (the whole item, if it is
     shorter) agree in at least 80%. Returns the two ids, ``agreeing`` (equal words along the best
     alignment), ``item_words`` and ``start_word`` (where in the document the item would begin).
-    Null texts have no words. Items with fewer words than a seed (eight) can't be told from ordinary prose
-    and are skipped. Repeated documents and items each give their overlaps once per pair of ids.
+    Null texts have no words. Items of fewer than eight words are found where all their words occur in a row, so leave out
+    items that are ordinary phrases. Repeated documents and items each give their overlaps once per pair of ids.
     """
     no_words = F.xxhash64(F.lit(""))
     items = (benchmark.select(F.col(item_id).alias("item"), word_hashes(F.col(item_text)).alias("all"))
              .select("item", F.filter("all", lambda h: h != no_words).alias("words")).distinct()
              .withColumn("key", F.xxhash64("item", "words")))
-    total = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    blocks = -(-total // BLOCK_WORDS)
+    length = F.least(F.size("words"), F.lit(SHORT_ITEM + 1))
+    sizes = items.groupBy(length.alias("length")).agg(F.sum(F.size("words")).alias("words")).where("length > 0").collect()
+    blocks = max(1, -(-sum(r["words"] for r in sizes) // BLOCK_WORDS))
+    # Masks for short items cost time at every place of every document, so only those that an item needs are used.
+    masks = sorted({m for r in sizes for m in masks_for(r["length"])} or set(MASKS))
+    fits = F.get(F.lit([[i for i, m in enumerate(masks) if n and m in masks_for(n)] for n in range(SHORT_ITEM + 2)]), length)
     tokens = docs.select(F.col(doc_id).alias("doc"), word_hashes(F.col(text)).alias("h"))
-    last = max(offsets[-1] for offsets in MASKS)
+    last = min(offsets[-1] for offsets in masks)
     # explode_outer: for a plain explode the optimizer would compute the hashes again in a filter.
     places = tokens.select("doc", "h", F.explode_outer(
         F.sequence(F.lit(0), F.greatest(F.size("h") - last - 1, F.lit(0)))).alias("p"))
-    seeds = places.select("doc", "h", "p", F.explode_outer(_seeds(F.col("h"), F.col("p"))).alias("seed"))
+    seeds = places.select("doc", "h", "p", F.explode_outer(_seeds(F.col("h"), F.col("p"), masks)).alias("seed"))
     found = None
-    for block in range(max(blocks, 1)):
-        part = items.where(F.pmod("key", F.lit(max(blocks, 1))) == block)
-        index = (part.select("key", "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("q"))
+    for block in range(blocks):
+        part = items.where(F.pmod("key", F.lit(blocks)) == block)
+        index = (part.select("key", "words", fits.alias("fits"), F.explode(F.sequence(F.lit(0), F.size("words"))).alias("q"))
                  .select("key", "q", F.size("words").alias("n"),
-                         F.explode(_seeds(F.col("words"), F.col("q"))).alias("seed")).where("seed IS NOT NULL"))
+                         F.explode(_seeds(F.col("words"), F.col("q"), masks, F.col("fits"))).alias("seed")).where("seed IS NOT NULL"))
         hits = (seeds.join(F.broadcast(index), "seed")
                 .select("doc", "key", "n", (F.col("p") - F.col("q")).alias("start"),
                         F.expr("slice(h, greatest(p - q, 0) + 1, n + least(p - q, 0))").alias("near")))

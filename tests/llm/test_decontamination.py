@@ -1,3 +1,6 @@
+import math
+from itertools import combinations
+
 from erario.llm.decontamination import benchmark_overlaps, drop_contaminated
 
 from .conftest import prose
@@ -33,3 +36,19 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert drop_contaminated(odd_docs, items(spark)).count() == odd_docs.count()
     assert benchmark_overlaps(no_docs, items(spark)).count() == 0
     assert benchmark_overlaps(odd_docs, items(spark).limit(0)).count() == 0
+
+
+def test_short_items_are_found_for_every_allowed_replacement(spark):
+    """Items of 1 to 12 words against a word-by-word comparison at every place."""
+    lengths = {n: [f"w{n}x{i}" for i in range(n)] for n in (1, 2, 5, 7, 8, 9, 10, 11, 12)}
+    docs, want = [], set()
+    for n, words in lengths.items():
+        allowed = n - math.ceil(0.8 * n) if n > 7 else 0
+        for changes in range(allowed + 2):
+            for at in combinations(range(n), changes):
+                if changes <= allowed:
+                    want.add((len(docs), n))
+                docs.append((len(docs), "before it " + " ".join("other" if i in at else w for i, w in enumerate(words)) + " after it"))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in lengths.items()], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
