@@ -29,6 +29,27 @@ def test_names_that_describe_the_layout_drop_nothing():
         assert main_text(page.format("Some text, with a stop.") + '<div class="right-sidebar">More.</div>') == "Some text, with a stop."
 
 
+def test_paths_of_links_leave_an_article():
+    prose = ("Long prose, with several clauses, and full stops. It goes on for a while, as articles do. " * 7).strip()
+    links = "".join(f'<div class="x7"><a href={i}>Another story {i}</a></div>' for i in range(5))
+    page = f'<article><h1><a href=.>Title</a></h1><div class="k1"><p>Short.</p></div>{links}<section><p>{prose}</p></section></article>'
+    assert main_text(page) == f"Title\nShort.\n{prose}"
+
+
+def test_titles_used_as_ids_drop_nothing():
+    parts = ('<h2 id="related-work">Related work</h2><p>Some did this before, others did not.</p><h2 id="form-of-government">Form of government</h2>'
+             '<section id="social-history"><p>A history, in short.</p></section>')
+    want = "Related work\nSome did this before, others did not.\nForm of government\nA history, in short."
+    comments = '<article class="comment"><p>A reader, who wrote.</p></article><section id="comments"><p>Another one, who wrote.</p></section>'
+    assert main_text(f"<article>{parts}{comments}</article>") == main_text(f"<body>{parts}{comments}") == want
+
+
+def test_menus_of_deep_pages_go():
+    deep = "<div>" * 5000
+    assert main_text(f"{deep}<nav><p>Home, and more.</p></nav><p>Some text, with a stop.</p><footer>End, at last.</footer>") == "Some text, with a stop."
+    assert main_text("<div>Some text, with a stop." * 20_000).count("\n") == 19_999
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<", None), (4, "<p", "x"), (5, "plain, text", "x"), (6, "<div>" * 30_000 + "deep.", "x"), (7, "<a '" * 20_000, "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
