@@ -9,6 +9,7 @@ the norm of what would be left.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -47,6 +48,11 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens ** 2], float)
 
 
+# A special token, the separator, or a capital letter with a combining mark. The mark may join the small
+# letter but not the capital, so case can't be dropped first.
+_WHOLE = re.compile(rb"<\||\x01|[A-Z][\xcc\xcd]")
+
+
 class WordEncoder:
     """Token ids of texts, remembered word by word.
 
@@ -67,8 +73,8 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text. New words of all texts are encoded together, so give many texts at once."""
         raw = [text.encode() for text in texts]
-        # Texts that may hold a special token or the separator are encoded whole.
-        split = [None if not self.by_word or b"<|" in t or b"\x01" in t else t.lower().split() for t in raw]
+        # Some texts are encoded whole: see _WHOLE.
+        split = [None if not self.by_word or _WHOLE.search(t) else t.lower().split() for t in raw]
         new = {w for w in set().union(*filter(None, split)) if w not in self.known}
         if new and len(self.known) > CACHED_WORDS:
             self.known, new = {}, set().union(*filter(None, split))
@@ -219,5 +225,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", tex
         return group.assign(sequence_id=sequence * groups + group["_group"], offset=offset).drop(columns="_group")
 
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    dealt: Column = F.pmod(F.xxhash64(doc_id, "piece", "ids_crc32"), F.lit(groups))
+    # By row number, so that repeated rows spread too. It is stable, as the pieces are read from the checkpoint.
+    dealt: Column = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
     return pieces.withColumn("_group", dealt).groupBy("_group").applyInPandas(place, schema)

@@ -21,7 +21,8 @@ def definition():
 def test_word_by_word_ids_are_the_tokenizers(definition):
     plain, words = Tokenizer.from_str(definition), WordEncoder(definition)
     for text in ("", "  two  gaps ", "It's É́ á ́b ΑΣ Σ İstanbul\n\nline\tTab x\r\ny", "<|endoftext|> <|ENDOFTEXT|>",
-                 "A<|startoftext|>B", "a\x01b", "tab\vfeed\fend", "end. end, end., 3, É. é, ... .. .", "don'T we'LL 123 $$$", "漢字 かな 🎉 !", prose(3)):
+                 "A<|startoftext|>B", "a\x01b", "tab\vfeed\fend", "end. end, end., 3, É. é, ... .. .", "don'T we'LL 123 $$$", "漢字 かな 🎉 !",
+                 "T\u0308est H\u0331 W\u030a J\u030c t\u0308 A\u0308", prose(3)):
         assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
@@ -74,3 +75,10 @@ def test_pieces_hold_the_whole_documents(odd_docs, definition, no_docs):
     assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
     assert pack_documents(no_docs, vocabulary_file()).count() == 0
     assert "ids" not in cut_pieces(odd_docs, vocabulary_file()).columns
+
+
+def test_repeated_rows_spread_over_the_groups(spark, monkeypatch):
+    monkeypatch.setattr("erario.llm.packing.GROUP_PIECES", 100)
+    docs = spark.createDataFrame([(None, "")] * 1000, "doc_id long, text string")
+    groups = [r[0] for r in pack_documents(docs, vocabulary_file()).selectExpr("sequence_id % 10").collect()]
+    assert len(groups) == 1000 and max(map(groups.count, range(10))) < 200
