@@ -94,7 +94,7 @@ def _tokens(text: str) -> list[tuple[int, int]]:
 
 def _shape(token: str) -> str:
     """A token's characters by class, with runs of letters as one and digits counted."""
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", token[:64]))[:24]
+    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", token))
 
 
 @dataclass
@@ -117,7 +117,7 @@ def token_graph(texts: list[str]) -> Graph:
         shapes = ["", *[_shape(text[a:b]) for a, b in tokens], ""]
         for k, (a, b) in enumerate(tokens):
             at, token = len(spans), text[a:b]
-            digits = re.sub(r"[^0-9]", "", token[:64])
+            digits = re.sub(r"[^0-9]", "", token)
             near = k > 0 and a - tokens[k - 1][1] <= 3
             after = k + 1 < len(tokens) and tokens[k + 1][0] - b <= 3
             names = (f"s{shapes[k + 1]}", f"p{near}{shapes[k] if near else ''}",

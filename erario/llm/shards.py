@@ -9,6 +9,7 @@ node and keeps the bin that holds the median. Only those counts leave the execut
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], size: Column, shards: i
             splits.append(_Split(widest, (seen["bytes"] if seen else 0.0) * (n // 2) / n, done=n == 1 or not seen))
         while not all(s.done for s in splits):
             _narrow(rows, splits, TOLERANCE * total / shards)
-        first = [len(leaves[:i]) + sum(n > 1 for n in leaves[:i]) for i in range(len(leaves))]
+        first = [0, *accumulate(1 + (n > 1) for n in leaves[:-1])]
         right = _by_node([n > 1 for n in leaves]) & (
             F.get("_at", _by_node([s.dimension for s in splits])) >= _by_node([s.low for s in splits]))
         rows = rows.withColumn("_node", _by_node(first) + right.cast("int")).checkpoint()
