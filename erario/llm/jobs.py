@@ -99,7 +99,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model and word-frequency scores of every document; a seventh of them is held out."""
-    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2, F.lit(False))
     return language_model.score_texts(_table(spark, tables_dir, "documents"), held_out=held_out)
 
 
