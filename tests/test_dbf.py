@@ -66,6 +66,12 @@ def test_split_ranges_become_partitions(spark):
     assert df.count() == 30
 
 
+def test_tasks_share_many_small_ranges(spark):
+    df = read_dbf(spark, build(ROWS * 1501, _path()), 1)
+    assert df.rdd.getNumPartitions() <= 1000
+    assert df.count() == 4503
+
+
 @pytest.mark.parametrize("split", [1, 2, 1000])
 def test_end_of_file_slot_is_skipped_for_any_split(spark, split):
     codes = [r.CODE for r in read_dbf(spark, build(ROWS, _path(), eof_at=2), split).collect()]
