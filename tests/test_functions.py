@@ -1,5 +1,7 @@
 """Column helpers: null tokens, key ids, row digests and null-safe joins."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from erario.functions.joins import distinct_rows, join_null_safe, key_id, row_digest
@@ -12,6 +14,17 @@ def test_normalize_nulls_exact_tokens(spark):
     assert tuple(normalize_nulls(df).first()) == (None, None, None, " ", "none", "x", 1)
 
 
+def test_code_for_a_wide_table_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    """The JVM leaves methods of over 8000 bytes uncompiled, which makes each row several times slower."""
+    names = [f"c{i}" for i in range(50)]
+    spark.createDataFrame([("",) * 49 + ("x,",)], names).write.parquet(f"{tmp_path}/wide")
+    rows = spark.read.parquet(f"{tmp_path}/wide")
+    assert tuple(normalize_nulls(rows).first()) == (None,) * 49 + ("x,",)
+    normalize_nulls(rows).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_key_id_writes_null_as_empty(spark):
     df = spark.createDataFrame([("2024", None, "7")], "a string, b string, c string")
     assert df.select(key_id("a", "b", "c").alias("k")).first().k == "2024||7"
