@@ -63,3 +63,19 @@ def test_near_duplicates_on_built_phases(spark):
             expected[(x, y)] = round(j, 6)
     assert got == expected
     assert ("a2", "a3") not in got and ("a1", "a3") in got
+
+
+def test_pairs_of_near_copies_are_not_gathered_to_drop_repeats(spark, capsys):
+    """Near copies agree in many bands; each pair is still formed once, without an aggregation over all pairs."""
+    from pyspark.sql import functions as F
+
+    from erario.operators.similarity import near_duplicate_pairs, word_set
+
+    shared = " ".join(f"word{i}" for i in range(20))
+    items = (spark.createDataFrame([(f"id{k:02d}", f"cert{k}", f"{shared} extra{k}") for k in range(30)], "id string, cert string, glosa string")
+             .withColumn("words", word_set(F.col("glosa"))))
+    found = near_duplicate_pairs(items, "id", "cert", "words")
+    assert {(r.left_id, r.right_id) for r in found.collect()} == {(f"id{a:02d}", f"id{b:02d}") for b in range(30) for a in range(b)}
+    assert found.count() == 435
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out
