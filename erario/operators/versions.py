@@ -45,6 +45,14 @@ def current_movements(raw_movements: DataFrame, columns: list[str] | None = None
     return latest_versions(normalize_nulls(raw_movements.select(*kept)))
 
 
+def latest_in_key_order(df: DataFrame, key=MOVEMENT_KEY, order=VERSION_ORDER) -> DataFrame:
+    """``latest_versions`` for writing: each partition holds a range of keys.
+
+    Rows of a year are then already together, and neighbours are alike, so the one shuffle and the files are small.
+    """
+    return latest_versions(df.repartitionByRange(*key), key, order)
+
+
 def merge_latest(target: DataFrame, batch: DataFrame, key=MOVEMENT_KEY,
                  order=VERSION_ORDER) -> DataFrame:
     """Target after merging a batch: newer versions replace, new keys insert.
@@ -53,4 +61,4 @@ def merge_latest(target: DataFrame, batch: DataFrame, key=MOVEMENT_KEY,
     nothing, so replaying a batch is a no-op.
     """
     aligned = batch.select(*[F.col(c).cast(t).alias(c) for c, t in target.dtypes])
-    return latest_versions(target.unionByName(aligned), key, order)
+    return latest_in_key_order(target.unionByName(aligned), key, order)
