@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 
 from erario.operators.filters import allow_list_filter, custom_filter, filter_and_remap, required_filter
 from erario.plans import jobs, reference_sql
-from erario.plans.ingest import ALL_YEARS, YearWindow, missing_columns, stage, year_window
+from erario.plans.ingest import ALL_YEARS, YearWindow, ingest_extract, missing_columns, stage, year_window
 from erario.plans.specs import SPEC_BY_KEY, SPECS
+from erario.session import work_folder
+from erario.sources.store import TableStore
 
 from conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -169,3 +171,18 @@ def test_year_window_is_pushed_down_and_exact(spark, tmp_path):
     assert [r.y for r in window.collect()] == ["2024"]
     assert "In(y, [2023,2024,2025])" in window._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.y for r in df.where(ALL_YEARS.predicate(df.y)).collect()) == ["2019", "2024"]
+
+
+@pytest.mark.parametrize("append", [False, True])
+def test_one_year_is_loaded_without_a_shuffle(spark, sf_dir, append):
+    store, group = TableStore(spark, work_folder(spark, "one-year")), f"one-year-{append}"
+    spark.sparkContext.setJobGroup(group, "load of one year")
+    try:
+        ingest_extract(spark, sf_dir, store, SPEC_BY_KEY["expediente_fase"], YearWindow(2024, 2024), append=append)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs_run = tracker.getJobIdsForGroup(group)
+    assert jobs_run and all(len(tracker.getJobInfo(job).stageIds) == 1 for job in jobs_run)
+    held = spark.read.parquet(f"{sf_dir}/expediente_fase.parquet").where("ANO_EJE = '2024'").count()
+    assert store.read("expediente_fase").count() == held > 0
