@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.joins import join_null_safe
 from erario.plans import marts
-from erario.plans.ingest import YearWindow, stage
+from erario.plans.ingest import FEW_YEARS, YearWindow, stage
 from erario.plans.specs import SPEC_BY_KEY
 from erario.session import ensure_checkpoint_dir
 from erario.sources.store import TableStore
@@ -64,7 +64,9 @@ DOCUMENT_MARTS = (
 def build_document_marts(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_store: TableStore) -> None:
     """Replace the three marts from the staging tables, laid out by fiscal year."""
     for mart in DOCUMENT_MARTS:
-        mart_store.replace(mart.name, mart.build(staging.read, catalogs), partition_by=[mart.year])
+        years = staging.manifest(mart.movements).get("partition_folders") or {}
+        mart_store.replace(mart.name, mart.build(staging.read, catalogs), partition_by=[mart.year],
+                           gathered=0 < len(years) <= FEW_YEARS)
 
 
 def refresh_marts(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_store: TableStore,

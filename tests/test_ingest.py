@@ -186,3 +186,18 @@ def test_one_year_is_loaded_without_a_shuffle(spark, sf_dir, append):
     assert jobs_run and all(len(tracker.getJobInfo(job).stageIds) == 1 for job in jobs_run)
     held = spark.read.parquet(f"{sf_dir}/expediente_fase.parquet").where("ANO_EJE = '2024'").count()
     assert store.read("expediente_fase").count() == held > 0
+
+
+def test_a_few_years_are_loaded_without_a_shuffle(spark, sf_dir):
+    store, group = TableStore(spark, work_folder(spark, "few-years")), "few-years"
+    spark.sparkContext.setJobGroup(group, "load of a few years")
+    try:
+        ingest_extract(spark, sf_dir, store, SPEC_BY_KEY["expediente_fase"], YearWindow(2019, 2025))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs_run = tracker.getJobIdsForGroup(group)
+    assert jobs_run and all(len(tracker.getJobInfo(job).stageIds) == 1 for job in jobs_run)
+    held = spark.read.parquet(f"{sf_dir}/expediente_fase.parquet").where("ANO_EJE BETWEEN '2019' AND '2025'")
+    found = {r.ano_eje: r["count"] for r in store.read("expediente_fase").groupBy("ano_eje").count().collect()}
+    assert found == {r.ANO_EJE: r["count"] for r in held.groupBy("ANO_EJE").count().collect()} and len(found) > 1
