@@ -104,7 +104,7 @@ def _refresh(staging: TableStore, catalogs: Mapping[str, DataFrame], mart_store:
         others = join_null_safe(rows, named, [mart.year, mart.number], "left_anti")
         return others.unionByName(mart.build(touched, catalogs))
 
-    mart_store.rewrite(mart.name, change, years, mart.year, run_id)
+    mart_store.rewrite(mart.name, change, years, mart.year, run_id, len(years) <= FEW_YEARS)
 
 
 def mart_totals(read: Reader) -> DataFrame:
